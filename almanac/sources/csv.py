@@ -25,7 +25,7 @@ def _text_schema(schema: T.StructType) -> T.StructType:
 
 
 def _read_text_fields(
-    spark: SparkSession, path: str, schema: T.StructType, encoding: str, null_tokens: list[str]
+    spark: SparkSession, path: str, schema: T.StructType, encoding: str, null_tokens: list[str], multiline: bool
 ) -> DataFrame:
     raw = (
         spark.read.schema(_text_schema(schema))
@@ -34,7 +34,7 @@ def _read_text_fields(
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .csv(path)
@@ -58,7 +58,7 @@ def _typed_with_quarantine(
         if isinstance(f.dataType, T.StringType):
             typed.append(raw.alias(f.name))
             continue
-        parsed = F.try_cast(F.trim(raw), f.dataType)
+        parsed = F.trim(raw).try_cast(f.dataType)
         typed.append(parsed.alias(f.name))
         failures.append(F.when(raw.isNotNull() & parsed.isNull(), F.lit(f"bad {f.name}")))
     reason = F.coalesce(F.when(F.col(_CORRUPT).isNotNull(), F.lit("malformed line")), *failures)
@@ -79,7 +79,8 @@ def read_games_csv(spark: SparkSession, path: str, quarantine_path: str | None =
     (names matched ignoring case), fields quoted with doubled inner quotes, ``N/A``, ``NA``,
     ``null`` and empty fields read as null. Returns rows typed as ``GAMES_SCHEMA``.
     """
-    text = _read_text_fields(spark, path, GAMES_SCHEMA, "ISO-8859-1", GAMES_MISSING_TOKENS)
+    # quoted fields may hold line breaks, so a file is parsed as a whole (one task per file)
+    text = _read_text_fields(spark, path, GAMES_SCHEMA, "ISO-8859-1", GAMES_MISSING_TOKENS, True)
     return _typed_with_quarantine(text, GAMES_SCHEMA, quarantine_path)
 
 
@@ -88,7 +89,7 @@ def read_names_csv(spark: SparkSession, path: str, quarantine_path: str | None =
 
     Empty fields read as null; quoted leading and trailing blanks are kept.
     """
-    text = _read_text_fields(spark, path, NAMES_SCHEMA, "UTF-8", [])
+    text = _read_text_fields(spark, path, NAMES_SCHEMA, "UTF-8", [], False)
     return _typed_with_quarantine(text, NAMES_SCHEMA, quarantine_path)
 
 

@@ -19,7 +19,9 @@ def storage_root(spark: SparkSession) -> str:
 
     Stored results and lineage cuts go there, never to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
     return root.rstrip("/")
