@@ -16,7 +16,6 @@ from almanac.operators.ranking import global_rank, top_n_per_group
 from almanac.operators.scalars import attach
 from almanac.sources.tables import read_table
 
-COUNT = F.col("count")
 INCREASING = "📈 Increasing"
 DECREASING = "📉 Decreasing"
 STABLE = "➖ Stable"
@@ -24,12 +23,12 @@ STABLE = "➖ Stable"
 
 def _sexed(df: DataFrame) -> DataFrame:
     """Rows with gender exactly F or M and a known count."""
-    return df.where(F.col("gender").isin("F", "M") & COUNT.isNotNull())
+    return df.where(F.col("gender").isin("F", "M") & F.col("count").isNotNull())
 
 
 def key_totals(df: DataFrame) -> DataFrame:
     """name, gender, total_count: sum of count per key, nulls skipped (null if all null)."""
-    return df.groupBy("name", "gender").agg(F.sum(COUNT).cast("long").alias("total_count"))
+    return df.groupBy("name", "gender").agg(F.sum(F.col("count")).cast("long").alias("total_count"))
 
 
 def persistent_trend(
@@ -51,7 +50,7 @@ def persistent_trend(
     per_year = (
         df.where(F.col("gender").isNotNull())
         .groupBy("name", "gender", "year")
-        .agg(F.sum(COUNT).alias("c"))
+        .agg(F.sum(F.col("count")).alias("c"))
     )
     in_early = year.between(early[0], early[1])
     in_late = year.between(late[0], late[1])
@@ -136,7 +135,7 @@ def top_by_suffix(df: DataFrame, gender: str = "F", year: int = 2014, suffix: st
     ends = ascii_lower(F.col("name")).endswith(folded)
     return (
         df.where((F.col("gender") == gender) & (F.col("year") == year) & ends)
-        .orderBy(COUNT.desc_nulls_last(), F.col("name").asc())
+        .orderBy(F.col("count").desc_nulls_last(), F.col("name").asc())
         .limit(k)
         .select("name", "gender", "count")
     )
@@ -144,8 +143,8 @@ def top_by_suffix(df: DataFrame, gender: str = "F", year: int = 2014, suffix: st
 
 def yearly_leader(df: DataFrame, gender: str = "M") -> DataFrame:
     """One row per year: the row of that gender with the largest count, smallest name on ties."""
-    rows = df.where((F.col("gender") == gender) & COUNT.isNotNull())
-    top = top_n_per_group(rows, ["year"], [COUNT.desc(), F.col("name").asc()], 1, "_pos")
+    rows = df.where((F.col("gender") == gender) & F.col("count").isNotNull())
+    top = top_n_per_group(rows, ["year"], [F.col("count").desc(), F.col("name").asc()], 1, "_pos")
     return top.select("name", "gender", "count", "year").orderBy(F.col("year").desc())
 
 
@@ -163,8 +162,8 @@ def gender_crossover(df: DataFrame) -> DataFrame:
     """Names given to both sexes: each sex's total and the female share."""
     rows = _sexed(df)
     per_name = rows.groupBy("name").agg(
-        F.sum(F.when(F.col("gender") == "F", COUNT)).cast("long").alias("f_total"),
-        F.sum(F.when(F.col("gender") == "M", COUNT)).cast("long").alias("m_total"),
+        F.sum(F.when(F.col("gender") == "F", F.col("count"))).cast("long").alias("f_total"),
+        F.sum(F.when(F.col("gender") == "M", F.col("count"))).cast("long").alias("m_total"),
     )
     both = per_name.where((F.col("f_total") > 0) & (F.col("m_total") > 0))
     share = F.col("f_total").cast("double") / (F.col("f_total") + F.col("m_total")).cast("double")
@@ -172,7 +171,7 @@ def gender_crossover(df: DataFrame) -> DataFrame:
 
 
 def _year_name_totals(df: DataFrame) -> DataFrame:
-    return _sexed(df).groupBy("year", "gender", "name").agg(F.sum(COUNT).cast("long").alias("total"))
+    return _sexed(df).groupBy("year", "gender", "name").agg(F.sum(F.col("count")).cast("long").alias("total"))
 
 
 def yearly_rank_change(df: DataFrame) -> DataFrame:
@@ -193,7 +192,7 @@ def yearly_rank_change(df: DataFrame) -> DataFrame:
 def decade_top(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most given names of each sex in each decade."""
     rows = _sexed(df).withColumn("decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
-    totals = rows.groupBy("decade", "gender", "name").agg(F.sum(COUNT).cast("long").alias("total"))
+    totals = rows.groupBy("decade", "gender", "name").agg(F.sum(F.col("count")).cast("long").alias("total"))
     top = top_n_per_group(totals, ["decade", "gender"], [F.col("total").desc(), F.col("name").asc()], k)
     return top.select("decade", "gender", F.col("position").cast("int"), "name", "total")
 
@@ -217,7 +216,7 @@ def yearly_diversity(df: DataFrame, top: int = 10) -> DataFrame:
 
 
 def _key_year_totals(df: DataFrame) -> DataFrame:
-    return df.where(COUNT.isNotNull()).groupBy("name", "gender", "year").agg(F.sum(COUNT).alias("y"))
+    return df.where(F.col("count").isNotNull()).groupBy("name", "gender", "year").agg(F.sum(F.col("count")).alias("y"))
 
 
 def peak_year(df: DataFrame) -> DataFrame:
