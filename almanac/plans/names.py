@@ -281,6 +281,30 @@ def new_entries(df: DataFrame) -> DataFrame:
     return first.groupBy("year").agg(F.count(F.lit(1)).alias("new_keys"))
 
 
+def popularity_momentum(df: DataFrame, years: int = 5, k: int = 10) -> DataFrame:
+    """The ``k`` names of each sex whose births grew most between two adjacent periods.
+
+    With Y the table's last year, the recent period is the ``years`` years ending at Y and the
+    prior period the ``years`` years before it. A key missing from a period has 0 births there.
+    Columns: gender, position (1 = largest change), name, recent_births, prior_births, change.
+    Ties in change go to the alphabetically first name.
+    """
+    rows = _sexed(df)
+    last = rows.agg(F.max("year").alias("_y"))
+    y, c = F.col("year"), F.col("count")
+    recent = (y > F.col("_y") - years) & (y <= F.col("_y"))
+    prior = (y > F.col("_y") - 2 * years) & (y <= F.col("_y") - years)
+    windowed = attach(rows, last).where(recent | prior)
+    per = windowed.groupBy("name", "gender").agg(
+        F.sum(F.when(recent, c).otherwise(0)).cast("long").alias("recent_births"),
+        F.sum(F.when(prior, c).otherwise(0)).cast("long").alias("prior_births"),
+    ).withColumn("change", F.col("recent_births") - F.col("prior_births"))
+    top = top_n_per_group(per, ["gender"], [F.col("change").desc(), F.col("name").asc()], k)
+    return top.select(
+        "gender", F.col("position").cast("int"), "name", "recent_births", "prior_births", "change"
+    )
+
+
 def total_quantiles(df: DataFrame, probabilities=(0.01, 0.25, 0.5, 0.75, 0.99), accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of the key totals; rank error at most 1/accuracy of the keys.
 
@@ -370,3 +394,7 @@ def new_entries_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def total_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return total_quantiles(_names(spark, base_dir))
+
+
+def popularity_momentum_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return popularity_momentum(_names(spark, base_dir))

@@ -399,6 +399,27 @@ def overdue_by_film(rentals: DataFrame, inventory: DataFrame, film: DataFrame) -
     return per.withColumn("overdue_pct", F.col("overdue").cast("double") * 100.0 / F.col("returned"))
 
 
+def late_fees(rentals: DataFrame, inventory: DataFrame, film: DataFrame, fee_per_day: float = 1.0) -> DataFrame:
+    """Per customer and month of return: late returns, days late and the fees they owe.
+
+    Days on loan count calendar dates from rental to return. A rental is late when that
+    exceeds the film's rental duration, and every day beyond the duration costs
+    ``fee_per_day``. Rentals not yet returned owe nothing yet. Columns: customer_id,
+    year_month (of the return), late_returns, late_days, fees.
+    """
+    returned = rentals.where(F.col("return_date").isNotNull())
+    rows = _film_of_rental(returned, inventory).join(film.select("film_id", "rental_duration"), "film_id")
+    over = F.datediff(F.to_date("return_date"), F.to_date("rental_date")) - F.col("rental_duration")
+    late = rows.select("customer_id", year_month("return_date").alias("year_month"), over.alias("late")).where(
+        F.col("late") > 0
+    )
+    per = late.groupBy("customer_id", "year_month").agg(
+        F.count(F.lit(1)).alias("late_returns"), F.sum("late").cast("long").alias("late_days")
+    )
+    fee = F.lit(fee_per_day).cast("decimal(10,2)")
+    return per.withColumn("fees", (F.col("late_days") * fee).cast(MONEY))
+
+
 def cohort_retention(rentals: DataFrame) -> DataFrame:
     """Share of each first-rental-month cohort that rents again in each later month."""
     active = rentals.select("customer_id", month_index("rental_date").alias("m")).distinct()
@@ -693,3 +714,8 @@ def films_heavy_hitters_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_amount_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return payment_amount_quantiles(_store(spark, base_dir).payments)
+
+
+def late_fees_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _store(spark, base_dir)
+    return late_fees(s.rentals, s.inventory, s.film)
