@@ -7,6 +7,7 @@ from almanac.streaming.jobs import (
     maintain_current_rentals,
     maintain_daily_revenue,
     maintain_hourly_rentals,
+    read_late_rows,
     record_rental_events,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "maintain_current_rentals",
     "maintain_daily_revenue",
     "maintain_hourly_rentals",
+    "read_late_rows",
     "record_rental_events",
 ]

@@ -153,39 +153,46 @@ def divert_late_rentals(
 ) -> StreamingQuery:
     """Send rental versions that arrive too far behind the stream to ``late_table``.
 
-    The stream's progress is the greatest last_update merged into the live table before the
-    batch. A version whose last_update is older than progress minus ``allowed_delay`` is late:
-    it goes to the late table, tagged with its batch. Timely versions are merged into the live
-    current-state table. Replaying a batch recomputes the same split from the same progress,
-    because progress is read from the table version the batch started from.
+    The stream's progress is the greatest last_update among the timely versions of all
+    batches before this one. A version whose last_update is older than progress minus
+    ``allowed_delay`` is late: it goes to the late table, in a folder of its own batch, so a
+    batch writes only its own late rows. Timely versions are merged into the live
+    current-state table, and the new progress is the old one or the batch's newest timely
+    version, whichever is later. A replayed batch finds its progress record already written
+    and is skipped; read the late rows with ``read_late_rows``.
     """
     store = live.store
     delay = F.expr(f"INTERVAL {allowed_delay}")
+    late_folder = store.path(late_table)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         progress_marker = f"{live.table}_progress"
+        progress = None
         if store.exists(progress_marker):
-            done = store.read(progress_marker)
-            last_batch = done.agg(F.max("batch")).first()[0]
-            if last_batch is not None and last_batch >= batch_id:
+            done = store.read(progress_marker).agg(F.max("batch").alias("b"), F.max("progress").alias("p")).first()
+            if done["b"] is not None and done["b"] >= batch_id:
                 return
-            progress = done.agg(F.max("progress")).first()[0]
-        else:
-            progress = None
+            progress = done["p"]
         if progress is None:
-            timely, late = batch, batch.limit(0)
+            timely = batch
+            late = batch.where(F.lit(False))
         else:
             cutoff = F.lit(progress) - delay
             late = batch.where(F.col("last_update") < cutoff)
             timely = batch.where(F.col("last_update") >= cutoff)
-        late_rows = late.select(*RENTAL_COLUMNS).withColumn("batch", F.lit(batch_id).cast("long"))
-        previous = store.read(late_table) if store.exists(late_table) else None
-        merged_late = late_rows if previous is None else previous.where(F.col("batch") != batch_id).unionByName(late_rows)
-        store.replace(late_table, merged_late)
-        current = merge_latest(store, live.table, timely, ["rental_id"], "last_update", RENTAL_COLUMNS)
-        new_progress = current.agg(F.max("last_update").alias("progress")).withColumn(
+        late.select(*RENTAL_COLUMNS).write.mode("overwrite").parquet(f"{late_folder}/batch={batch_id}")
+        merge_latest(store, live.table, timely, ["rental_id"], "last_update", RENTAL_COLUMNS)
+        before = F.lit(progress).cast("timestamp_ntz")
+        new_progress = timely.agg(F.greatest(F.max("last_update"), before).alias("progress")).withColumn(
             "batch", F.lit(batch_id).cast("long")
         )
         store.replace(progress_marker, new_progress)
 
     return _start(feed, live, split, "append", trigger)
+
+
+def read_late_rows(store: TableStore, late_table: str) -> DataFrame:
+    """The rows ``divert_late_rentals`` set aside, with the batch that brought each one."""
+    fields = [f for f in RENTAL_SCHEMA.fields if f.name in RENTAL_COLUMNS]
+    schema = T.StructType([*fields, T.StructField("batch", T.LongType())])
+    return store.spark.read.schema(schema).parquet(store.path(late_table))

@@ -173,5 +173,5 @@ def test_late_rows_are_diverted(spark):
 
     _drain(start)
     assert sorted(r.rental_id for r in store.read("rental_live").collect()) == [1, 2, 4]
-    assert [r.rental_id for r in store.read("rental_late").collect()] == [3]
+    assert [(r.rental_id, r.batch) for r in jobs.read_late_rows(store, "rental_late").collect()] == [(3, 1)]
     assert store.read("rental_live").where(F.col("rental_id") == 3).count() == 0
