@@ -19,5 +19,10 @@ def profile_missing_pct_job(spark: SparkSession, base_dir: str, table: str = "ga
 
 
 def profile_columns_approx_job(spark: SparkSession, base_dir: str, table: str = "rental") -> DataFrame:
-    """Profile of a large table with HyperLogLog++ distinct counts (1% relative error)."""
-    return profile_columns(read_table(spark, base_dir, table), approx_distinct_rsd=0.01)
+    """Profile of a large table with HyperLogLog++ distinct counts.
+
+    A relative standard error of 1.5% gives 8192 registers per column; a count more than 5%
+    off would be over four standard errors out. Halving the error again would double the
+    sketch and, measured, double the run time.
+    """
+    return profile_columns(read_table(spark, base_dir, table), approx_distinct_rsd=0.015)
