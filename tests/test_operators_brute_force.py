@@ -14,6 +14,7 @@ from almanac.operators.ranking import global_rank
 from almanac.operators.sessions import sessionize
 from almanac.plans import models, names, rentals
 from almanac.sources.tables import GAMES_SCHEMA, read_table
+from tests.frames import duck, rows_of, same_rows, spark_rows
 
 
 def _brute_rank(values, method, weights=None):
@@ -248,3 +249,24 @@ def test_curve_clusters_assign_every_key_once(spark):
 def test_schema_of_games_reader_is_typed(spark, sf0001):
     df = read_table(spark, sf0001, "game_sales", GAMES_SCHEMA)
     assert isinstance(df.schema["total_shipped"].dataType, (T.DoubleType, T.DecimalType, T.FloatType))
+
+
+def test_rfm_features_match_sql_and_every_customer_gets_one_segment(spark, sf0001):
+    store = rentals.RentalStore.from_folder(spark, sf0001)
+    want = rows_of(duck(sf0001, """
+        WITH r AS (SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+        p AS (SELECT * FROM payment QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY last_update DESC) = 1),
+        act AS (SELECT customer_id, max(rental_date) AS last_rental, count(*) AS frequency FROM r GROUP BY customer_id),
+        spend AS (SELECT customer_id, sum(amount) AS monetary FROM p GROUP BY customer_id)
+        SELECT a.customer_id,
+               CAST(datediff('day', CAST(a.last_rental AS DATE), (SELECT CAST(max(rental_date) AS DATE) FROM r)) AS BIGINT),
+               a.frequency, CAST(coalesce(s.monetary, 0) AS DECIMAL(38,2))
+        FROM act a JOIN renter USING (customer_id) LEFT JOIN spend s USING (customer_id)
+    """))
+    ok, why = same_rows(spark_rows(models.rfm_features(store)), want)
+    assert ok, why
+    seg = models.rfm_segments(store, k=4)
+    n, ids, out_of_range = seg.agg(
+        F.count(F.lit(1)), F.count_distinct("customer_id"), F.count_if((F.col("segment") < 0) | (F.col("segment") > 3))
+    ).first()
+    assert n == ids == len(want) and out_of_range == 0
