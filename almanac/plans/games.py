@@ -185,6 +185,33 @@ def missing_profile(df: DataFrame) -> DataFrame:
     return profile_columns(df, missing_pct=True)
 
 
+def developer_track_record(df: DataFrame) -> DataFrame:
+    """Per developer: releases, units, mean critic score and how often they beat their year.
+
+    ``above_year_avg_share`` is the share of a developer's scored releases (with a critic score
+    and a year) whose critic score is above the mean critic score of all releases of that
+    year; it is null when the developer has no such release. Releases without a developer are
+    left out. The yearly means come from a grouped aggregate with one row per year, joined
+    back on the year. Columns: developer, releases, units, avg_critic_score,
+    above_year_avg_share.
+    """
+    scored = df.where(F.col("critic_score").isNotNull() & F.col("year").isNotNull())
+    year_avg = scored.groupBy("year").agg(F.avg("critic_score").alias("_year_avg"))
+    rows = df.where(F.col("developer").isNotNull()).join(year_avg, "year", "left")
+    beats = F.when(F.col("_year_avg").isNotNull(), (F.col("critic_score") > F.col("_year_avg")).cast("int"))
+    per = rows.groupBy("developer").agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.sum("total_shipped").alias("units"),
+        F.avg("critic_score").alias("avg_critic_score"),
+        F.sum(beats).alias("_beats"),
+        F.count(beats).alias("_scored"),
+    )
+    share = F.when(F.col("_scored") > 0, F.col("_beats") / F.col("_scored"))
+    return per.select(
+        "developer", "releases", "units", "avg_critic_score", share.cast("double").alias("above_year_avg_share")
+    )
+
+
 # ---------------------------------------------------------------- runners on a table folder
 
 
@@ -239,3 +266,7 @@ def score_gap_by_publisher_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return missing_profile(_games(spark, base_dir))
+
+
+def developer_track_record_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return developer_track_record(_games(spark, base_dir))

@@ -420,6 +420,28 @@ def late_fees(rentals: DataFrame, inventory: DataFrame, film: DataFrame, fee_per
     return per.withColumn("fees", (F.col("late_days") * fee).cast(MONEY))
 
 
+def film_rating_mix(rentals: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Monthly rentals and list-price revenue (rate × rentals) per film rating, with shares.
+
+    Rentals are counted per film and month before the film table is joined, so the join sees
+    one row per film and month. The share is the rating's percentage of the month's rentals;
+    the month total is a window over at most one row per rating. Columns: year_month, rating,
+    rentals, revenue, share_pct.
+    """
+    per_film = (
+        _film_of_rental(rentals, inventory)
+        .groupBy(year_month("rental_date").alias("year_month"), "film_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rows = per_film.join(film.select("film_id", "rating", "rental_rate"), "film_id")
+    per = rows.groupBy("year_month", "rating").agg(
+        F.sum("n").cast("long").alias("rentals"),
+        F.sum(F.col("rental_rate") * F.col("n")).cast(MONEY).alias("revenue"),
+    )
+    month_total = F.sum("rentals").over(Window.partitionBy("year_month"))
+    return per.withColumn("share_pct", F.col("rentals") * 100.0 / month_total)
+
+
 def cohort_retention(rentals: DataFrame) -> DataFrame:
     """Share of each first-rental-month cohort that rents again in each later month."""
     active = rentals.select("customer_id", month_index("rental_date").alias("m")).distinct()
@@ -719,3 +741,8 @@ def payment_amount_quantiles_job(spark: SparkSession, base_dir: str) -> DataFram
 def late_fees_job(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _store(spark, base_dir)
     return late_fees(s.rentals, s.inventory, s.film)
+
+
+def film_rating_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _store(spark, base_dir)
+    return film_rating_mix(s.rentals, s.inventory, s.film)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from almanac.plans import names, rentals
+from almanac.plans import games, names, rentals
 
 
 def test_late_fees_count_calendar_days_beyond_duration(spark):
@@ -42,3 +42,44 @@ def test_momentum_counts_missing_periods_as_zero_and_breaks_ties_by_name(spark):
         ("F", 2, "Bea", 50, 5, 45),
         ("M", 1, "Max", 7, 0, 7),
     ]
+
+
+def test_developer_track_record_edges(spark):
+    rows = [
+        # rank, name, platform, publisher, developer, critic, user, units, year
+        (1, "A", "PC", "P", "Dev1", 9.0, None, 2.0, 2000),
+        (2, "B", "PC", "P", "Dev2", 7.0, None, 1.0, 2000),  # year mean is 8.0
+        (3, "C", "PC", "P", "Dev1", None, None, 0.5, 2000),  # no critic score: not judged
+        (4, "D", "PC", "P", "Dev1", 6.0, None, 0.5, None),  # no year: not judged
+        (5, "E", "PC", "P", None, 10.0, None, 9.0, 2001),  # no developer: left out
+        (6, "F", "PC", "P", "Dev3", None, None, 0.1, 2001),  # never judged: null share
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "rank long, name string, platform string, publisher string, developer string, "
+        "critic_score double, user_score double, total_shipped double, year int",
+    )
+    got = {r.developer: tuple(r)[1:] for r in games.developer_track_record(df).collect()}
+    assert got == {
+        "Dev1": (3, 3.0, 7.5, 1.0),
+        "Dev2": (1, 1.0, 7.0, 0.0),
+        "Dev3": (1, 0.1, None, None),
+    }
+
+
+def test_rating_mix_shares_and_list_price_revenue(spark):
+    t = dt.datetime(2005, 6, 3, 10, 0)
+    r = spark.createDataFrame(
+        [(1, t, 10), (2, t, 10), (3, t, 11), (4, dt.datetime(2005, 7, 1, 0, 0), 11), (5, t, 99)],
+        "rental_id long, rental_date timestamp_ntz, inventory_id long",
+    )
+    inv = spark.createDataFrame([(10, 100), (11, 101)], "inventory_id long, film_id long")
+    film = spark.createDataFrame(
+        [(100, "PG", Decimal("0.99")), (101, "R", Decimal("4.99"))], "film_id long, rating string, rental_rate decimal(4,2)"
+    )
+    got = sorted(tuple(x) for x in rentals.film_rating_mix(r, inv, film).collect())
+    assert got == [
+        ("2005-06", "PG", 2, Decimal("1.98"), 2 * 100.0 / 3),
+        ("2005-06", "R", 1, Decimal("4.99"), 100.0 / 3),
+        ("2005-07", "R", 1, Decimal("4.99"), 100.0),
+    ]
