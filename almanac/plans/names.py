@@ -305,6 +305,35 @@ def popularity_momentum(df: DataFrame, years: int = 5, k: int = 10) -> DataFrame
     )
 
 
+def sex_share_shift(df: DataFrame, years: int = 10, threshold: float = 0.2) -> DataFrame:
+    """Names whose female share of births moved by more than ``threshold`` between two periods.
+
+    With Y the table's last year, the recent period is the ``years`` years ending at Y and the
+    prior period the ``years`` years before it. A name's female share in a period is its F
+    births over its F and M births there; names without births in both periods are left
+    out. Columns: name, prior_female_share, recent_female_share, shift (recent − prior).
+    """
+    rows = _sexed(df)
+    last = rows.agg(F.max("year").alias("_y"))
+    y, c = F.col("year"), F.col("count")
+    recent = (y > F.col("_y") - years) & (y <= F.col("_y"))
+    prior = (y > F.col("_y") - 2 * years) & (y <= F.col("_y") - years)
+    female = F.col("gender") == "F"
+    windowed = attach(rows, last).where(recent | prior)
+    per = windowed.groupBy("name").agg(
+        F.sum(F.when(prior, c).otherwise(0)).alias("_p"),
+        F.sum(F.when(prior & female, c).otherwise(0)).alias("_pf"),
+        F.sum(F.when(recent, c).otherwise(0)).alias("_r"),
+        F.sum(F.when(recent & female, c).otherwise(0)).alias("_rf"),
+    ).where((F.col("_p") > 0) & (F.col("_r") > 0))
+    shares = per.select(
+        "name",
+        (F.col("_pf") / F.col("_p")).alias("prior_female_share"),
+        (F.col("_rf") / F.col("_r")).alias("recent_female_share"),
+    ).withColumn("shift", F.col("recent_female_share") - F.col("prior_female_share"))
+    return shares.where(F.abs(F.col("shift")) > threshold)
+
+
 def total_quantiles(df: DataFrame, probabilities=(0.01, 0.25, 0.5, 0.75, 0.99), accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of the key totals; rank error at most 1/accuracy of the keys.
 
@@ -398,3 +427,7 @@ def total_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def popularity_momentum_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return popularity_momentum(_names(spark, base_dir))
+
+
+def sex_share_shift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sex_share_shift(_names(spark, base_dir))

@@ -1,4 +1,4 @@
-"""Late fees and popularity momentum on hand-built rows with boundary cases."""
+"""Added analyses on hand-built rows with boundary cases: late fees, momentum, sex-share shifts, developer records, rating mix."""
 
 from __future__ import annotations
 
@@ -83,3 +83,18 @@ def test_rating_mix_shares_and_list_price_revenue(spark):
         ("2005-06", "R", 1, Decimal("4.99"), 100.0 / 3),
         ("2005-07", "R", 1, Decimal("4.99"), 100.0),
     ]
+
+
+def test_sex_share_shift_needs_both_periods_and_a_large_move(spark):
+    rows = []
+    for year in range(1995, 2015):
+        recent = year > 2004
+        rows.append((len(rows), "Flip", year, "F", 9 if recent else 1))
+        rows.append((len(rows), "Flip", year, "M", 1 if recent else 9))  # share 0.1 -> 0.9
+        rows.append((len(rows), "Calm", year, "F", 5))
+        rows.append((len(rows), "Calm", year, "M", 5))
+    rows.append((len(rows), "New", 2010, "F", 4))  # no births in the prior period
+    rows.append((len(rows), "Flip", 1950, "M", 10_000))  # outside both periods
+    df = spark.createDataFrame(rows, "id long, name string, year int, gender string, count long")
+    got = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in names.sex_share_shift(df).collect()]
+    assert got == [("Flip", 0.1, 0.9, 0.8)]
