@@ -442,6 +442,41 @@ def film_rating_mix(rentals: DataFrame, inventory: DataFrame, film: DataFrame) -
     return per.withColumn("share_pct", F.col("rentals") * 100.0 / month_total)
 
 
+def store_film_availability(rentals: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Copies of each film on loan, held and available per store, on every day with a rental or return.
+
+    A rental of a copy counts as on loan from the end of its rental day until its return day,
+    as in ``on_loan_daily``. Each rental adds +1 on its rental day and −1 on its return day,
+    and the deltas are summed per (store, film, day). A running sum over each (store, film)'s
+    change days then gives the copies on loan at the end of each such day; the count holds
+    until the next row. Only days with a rental or a return are emitted, so the output grows
+    with the number of rentals, not with stores × films × calendar days. Columns: store_id, film_id, day,
+    on_loan, copies, available.
+    """
+    copies = inventory.groupBy("store_id", "film_id").agg(F.count(F.lit(1)).alias("copies"))
+    start = F.to_date("rental_date")
+    end = F.greatest(F.to_date("return_date"), start)
+    located = rentals.join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id")
+    deltas = located.select(
+        "store_id",
+        "film_id",
+        F.explode(
+            F.array(
+                F.struct(start.alias("day"), F.lit(1).alias("d")),
+                F.struct(F.when(F.col("return_date").isNotNull(), end).alias("day"), F.lit(-1).alias("d")),
+            )
+        ).alias("e"),
+    ).select("store_id", "film_id", "e.day", "e.d").where(F.col("day").isNotNull())
+    per_day = deltas.groupBy("store_id", "film_id", "day").agg(F.sum("d").alias("d"))
+    running = F.sum("d").over(
+        Window.partitionBy("store_id", "film_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    out = per_day.withColumn("on_loan", running.cast("long")).join(copies, ["store_id", "film_id"])
+    return out.select(
+        "store_id", "film_id", "day", "on_loan", "copies", (F.col("copies") - F.col("on_loan")).alias("available")
+    )
+
+
 def cohort_retention(rentals: DataFrame) -> DataFrame:
     """Share of each first-rental-month cohort that rents again in each later month."""
     active = rentals.select("customer_id", month_index("rental_date").alias("m")).distinct()
@@ -746,3 +781,8 @@ def late_fees_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def film_rating_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _store(spark, base_dir)
     return film_rating_mix(s.rentals, s.inventory, s.film)
+
+
+def store_film_availability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _store(spark, base_dir)
+    return store_film_availability(s.rentals, s.inventory)

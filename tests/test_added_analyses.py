@@ -1,4 +1,4 @@
-"""Added analyses on hand-built rows with boundary cases: late fees, momentum, sex-share shifts, developer records, rating mix."""
+"""Added analyses on hand-built rows with boundary cases: fees, momentum, share shifts, developers, ratings, availability."""
 
 from __future__ import annotations
 
@@ -98,3 +98,26 @@ def test_sex_share_shift_needs_both_periods_and_a_large_move(spark):
     df = spark.createDataFrame(rows, "id long, name string, year int, gender string, count long")
     got = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in names.sex_share_shift(df).collect()]
     assert got == [("Flip", 0.1, 0.9, 0.8)]
+
+
+def test_store_film_availability_counts_loans_at_day_end(spark):
+    d = dt.datetime
+
+    r = spark.createDataFrame(
+        [
+            (1, d(2005, 6, 1, 10), 10, d(2005, 6, 3, 9)),  # out from the 1st, back on the 3rd
+            (2, d(2005, 6, 1, 12), 11, d(2005, 6, 1, 18)),  # back the same day: net zero on the 1st
+            (3, d(2005, 6, 2, 8), 11, None),  # never returned
+            (4, d(2005, 6, 2, 9), 12, d(2005, 6, 1, 9)),  # return stamped before the rental: ends that day
+            (5, d(2005, 6, 2, 9), 99, None),  # unknown copy: dropped
+        ],
+        "rental_id long, rental_date timestamp_ntz, inventory_id long, return_date timestamp_ntz",
+    )
+    inv = spark.createDataFrame([(10, 1, 100), (11, 1, 100), (12, 2, 100)], "inventory_id long, store_id long, film_id long")
+    got = sorted(tuple(x) for x in rentals.store_film_availability(r, inv).collect())
+    assert got == [
+        (1, 100, dt.date(2005, 6, 1), 1, 2, 1),
+        (1, 100, dt.date(2005, 6, 2), 2, 2, 0),
+        (1, 100, dt.date(2005, 6, 3), 1, 2, 1),
+        (2, 100, dt.date(2005, 6, 2), 0, 1, 1),
+    ]
