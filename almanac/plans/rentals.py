@@ -420,6 +420,56 @@ def late_fees(rentals: DataFrame, inventory: DataFrame, film: DataFrame, fee_per
     return per.withColumn("fees", (F.col("late_days") * fee).cast(MONEY))
 
 
+def customer_balance(
+    rentals: DataFrame, payments: DataFrame, inventory: DataFrame, film: DataFrame, fee_per_day: float = 1.0
+) -> DataFrame:
+    """Per customer: what their rentals cost, the late fees they owe and what they have paid.
+
+    Every rental of a known copy costs its film's rental rate. Late fees follow ``late_fees``:
+    calendar days beyond the rental duration at ``fee_per_day``, nothing for rentals still
+    open. ``paid`` sums all of the customer's payments, including adjustments that name no
+    rental, and ``balance`` is paid minus both fees (negative: the customer owes). Rentals of
+    unknown copies count as rentals but cost nothing. Each customer with a rental or a payment
+    appears once; rows without a customer are left out. Both sides are reduced to one row per
+    customer before they meet, so a customer holding a third of all rentals is combined
+    map-side. Columns: customer_id, rentals, last_rental_date, rental_fees, late_fees, paid,
+    balance.
+    """
+    films = film.select("film_id", "rental_duration", "rental_rate")
+    rows = (
+        rentals.where(F.col("customer_id").isNotNull())
+        .join(inventory.select("inventory_id", "film_id"), "inventory_id", "left")
+        .join(films, "film_id", "left")
+    )
+    over = F.datediff(F.to_date("return_date"), F.to_date("rental_date")) - F.col("rental_duration")
+    late_days = F.when(F.col("return_date").isNotNull() & (over > 0), over).otherwise(0)
+    owed = rows.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.max("rental_date").alias("last_rental_date"),
+        F.sum("rental_rate").alias("_rates"),
+        F.sum(late_days).cast("long").alias("_late_days"),
+    )
+    paid = (
+        payments.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.sum("amount").alias("_paid"))
+    )
+    both = owed.join(paid, "customer_id", "full")
+    fee = F.lit(fee_per_day).cast("decimal(10,2)")
+    rental_fees = F.coalesce(F.col("_rates"), F.lit(0)).cast(MONEY)
+    late = (F.coalesce(F.col("_late_days"), F.lit(0)) * fee).cast(MONEY)
+    paid_sum = F.coalesce(F.col("_paid"), F.lit(0)).cast(MONEY)
+    return both.select(
+        "customer_id",
+        F.coalesce(F.col("rentals"), F.lit(0)).cast("long").alias("rentals"),
+        "last_rental_date",
+        rental_fees.alias("rental_fees"),
+        late.alias("late_fees"),
+        paid_sum.alias("paid"),
+        (paid_sum - rental_fees - late).cast(MONEY).alias("balance"),
+    )
+
+
 def film_rating_mix(rentals: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
     """Monthly rentals and list-price revenue (rate × rentals) per film rating, with shares.
 
@@ -786,3 +836,8 @@ def film_rating_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_film_availability_job(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _store(spark, base_dir)
     return store_film_availability(s.rentals, s.inventory)
+
+
+def customer_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _store(spark, base_dir)
+    return customer_balance(s.rentals, s.payments, s.inventory, s.film)

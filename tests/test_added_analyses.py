@@ -1,4 +1,4 @@
-"""Added analyses on hand-built rows with boundary cases: fees, momentum, share shifts, developers, ratings, availability."""
+"""Added analyses on hand-built rows with boundary cases: fees, balances, momentum, share shifts, developers, ratings, availability."""
 
 from __future__ import annotations
 
@@ -121,3 +121,39 @@ def test_store_film_availability_counts_loans_at_day_end(spark):
         (1, 100, dt.date(2005, 6, 3), 1, 2, 1),
         (2, 100, dt.date(2005, 6, 2), 0, 1, 1),
     ]
+
+
+def test_customer_balance_sets_payments_against_rates_and_late_fees(spark):
+    t = dt.datetime(2005, 6, 1, 23, 59)
+    day = dt.timedelta(days=1)
+    r = spark.createDataFrame(
+        [
+            (1, t, 10, 5, t + 3 * day + dt.timedelta(minutes=2)),  # four calendar days on a three-day film: one late day
+            (2, t + day, 11, 5, None),  # still open: rate due, no late fee yet
+            (3, t + 2 * day, 99, 5, t + 10 * day),  # unknown copy: counted, costs nothing
+            (4, t + 5 * day, 11, 5, t),  # return stamped before the rental: not late
+            (5, t, 10, 7, t + day),  # on time, never paid
+            (6, t, 10, None, t + 20 * day),  # no customer: left out
+        ],
+        "rental_id long, rental_date timestamp_ntz, inventory_id long, customer_id long, return_date timestamp_ntz",
+    )
+    p = spark.createDataFrame(
+        [
+            (1, 5, 1, Decimal("2.99")),
+            (2, 5, 1, Decimal("1.00")),  # late fee paid on its own
+            (3, 5, None, Decimal("-0.50")),  # manual adjustment naming no rental
+            (4, 6, None, Decimal("4.99")),  # a customer with payments only
+            (5, None, 5, Decimal("9.99")),  # no customer: left out
+        ],
+        "payment_id long, customer_id long, rental_id long, amount decimal(10,2)",
+    )
+    inv = spark.createDataFrame([(10, 100), (11, 101)], "inventory_id long, film_id long")
+    film = spark.createDataFrame(
+        [(100, 3, Decimal("2.99")), (101, 1, Decimal("0.99"))], "film_id long, rental_duration int, rental_rate decimal(4,2)"
+    )
+    got = sorted(tuple(x) for x in rentals.customer_balance(r, p, inv, film, fee_per_day=1.5).collect())
+    assert got == [
+        (5, 4, t + 5 * day, Decimal("4.97"), Decimal("1.50"), Decimal("3.49"), Decimal("-2.98")),
+        (6, 0, None, Decimal("0.00"), Decimal("0.00"), Decimal("4.99"), Decimal("4.99")),
+        (7, 1, t, Decimal("2.99"), Decimal("0.00"), Decimal("0.00"), Decimal("-2.99")),
+    ]
