@@ -73,7 +73,7 @@ def merge_latest(
     incoming = batch.select(*columns)
     if store.exists(table):
         incoming = store.read(table).select(*columns).unionByName(incoming)
-    store.replace(table, latest_per_key(incoming, keys, version))
+    store.replace(table, latest_per_key(incoming, keys, version, whole_row=True))
     return store.read(table)
 
 
