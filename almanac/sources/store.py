@@ -15,18 +15,27 @@ from pyspark.sql.utils import AnalysisException
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for stored results and lineage cuts.
 
-    Stored results and lineage cuts go there, never to a machine-local folder.
+    The cluster names it in ``spark.checkpoint.dir``. Without that setting, the session's warehouse
+    is used, which every executor reaches as well. A machine-local temporary folder never is.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_stored"
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder, with its lineage cut there."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(storage_root(df.sparkSession))
+    return df.checkpoint()
+
+
 class TableStore:
     """Named tables under one root folder, each replaced atomically by versioned writes."""
 
