@@ -89,6 +89,7 @@ def with_kept_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """`docs` with `_kept`, the text without repeated runs, and `_removed`, the number of lines taken out."""
     gone = repeated_lines(docs, id_column, text_column).withColumnsRenamed({"id": "_id", "copy": "_copy", "lines": "_lines"})
     text = F.col(text_column)
+    gone = gone.hint("shuffle_hash")  # the smaller side, so that texts needn't be sorted
     joined = docs.join(gone, (docs[id_column] == gone["_id"]) & (F.xxhash64(text) == gone["_copy"]), "left")
     stay = lambda lines: F.array_join(
         F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines")), lambda i: F.get(lines, i)), "\n"
