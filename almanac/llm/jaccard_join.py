@@ -12,6 +12,10 @@ Relations between sets save most comparisons within a list:
   one; entries that link to it have the same group and are not compared with each other.
 - Only entries whose groups still differ are paired, and only where sizes and positions in the
   lists leave room for enough common elements. Other blocks are skipped.
+
+Sets carry the parities of their elements in 256 hashed cells, and once more in 2048 cells.
+Every cell in which two sets differ takes an element that only one of them has. That rules out
+nearly all other pairs before their sets, which are large, are brought together.
 """
 
 from __future__ import annotations
@@ -29,6 +33,22 @@ from almanac.llm.wordhash import filled, hash_words, mix, owners, rolling, text_
 from almanac.sources.store import checkpointed
 
 
+def _packed(elements: np.ndarray) -> bytes:
+    """Six of the eight bytes of each hash: enough to tell the elements of two sets apart."""
+    return elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(elements: pa.Scalar) -> np.ndarray:
+    short = np.frombuffer(elements.as_buffer(), np.uint8).reshape(-1, 6)
+    return np.pad(short, ((0, 0), (0, 2))).view("<u8").ravel()
+
+
+def _parities(elements: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of elements falls into each of 2**bits cells, 64 cells in a number."""
+    cells = (mix(elements) >> np.uint64(64 - bits)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=1 << bits) & 1).view(np.int64)
+
+
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """All distinct n-gram hashes of a block, sorted within each text, and the text of each one."""
     words, first = hash_words(texts, lower=True)
@@ -52,7 +72,7 @@ def _close(a_size: Column, b_size: Column, common: Column, percent: int) -> Colu
 
 
 def group_similar(
-    docs: DataFrame, width: int = 5, percent: int = 80, sketch_bits: int = 27, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, width: int = 5, percent: int = 80, sketch_bits: int = 28, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row per row of `docs`: id, n_shingles and component_id.
 
@@ -64,7 +84,7 @@ def group_similar(
     context = docs.sparkSession.sparkContext
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketch = context.broadcast(sketch_repeats(rows.select("text"), lambda texts: _sets(texts, width)[0], sketch_bits))
+    sketch = context.broadcast(sketch_repeats(rows.select("text"), lambda texts: _sets(texts, width)[0], sketch_bits, 1))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sizes for all rows; for rows with a repeated element in their prefix also the set."""
@@ -74,7 +94,7 @@ def group_similar(
                 keys, of = _sets(texts.slice(a, b - a), width)
                 repeated = sketch.value.repeated(keys)
                 bounds = np.searchsorted(of, np.arange(b - a + 1))
-                names, sets, heads, places = [], [], [], []
+                names, sets, heads, places, parities, wide = [], [], [], [], [], []
                 for low, high in zip(bounds, bounds[1:]):
                     size = high - low
                     prefix = size - (percent * size + 99) // 100 + 1 if size else 0
@@ -83,22 +103,26 @@ def group_similar(
                     shared = own[repeated[low:high]][: max(0, prefix - alone)]
                     heads.append(shared.view(np.int64) if len(shared) else None)
                     places.append(np.arange(alone, alone + len(shared), dtype=np.int32) if len(shared) else None)
-                    sets.append(own.tobytes() if len(shared) else None)
+                    sets.append(_packed(own) if len(shared) else None)
+                    parities.append(_parities(own, 8) if len(shared) else None)
+                    wide.append(_parities(own, 11) if len(shared) else None)
                     sums = (mix(own).sum(dtype=np.uint64), mix(own ^ np.uint64(0xA5A5A5A5)).sum(dtype=np.uint64))
                     names.append(np.array(sums, np.uint64).tobytes() if len(shared) else None)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(np.diff(bounds), pa.int64()), pa.array(names, pa.binary()),
-                     pa.array(sets, pa.binary()), pa.array(heads, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32()))],
-                    ["id", "n", "node", "elements", "heads", "places"],
+                     pa.array(sets, pa.binary()), pa.array(heads, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32())),
+                     pa.array(parities, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64()))],
+                    ["id", "n", "node", "elements", "heads", "places", "parities", "wide"],
                 )
 
-    schema = f"id {id_type}, n long, node binary, elements binary, heads array<long>, places array<int>"
+    schema = (
+        f"id {id_type}, n long, node binary, elements binary, heads array<long>, places array<int>, "
+        "parities array<long>, wide array<long>"
+    )
     described = checkpointed(rows.mapInArrow(describe, schema))
     listed = described.where("node IS NOT NULL")
-    classes = listed.groupBy("node").agg(F.min("id").alias("first"))
-    sets = checkpointed(listed.select("node", "n", "elements", "heads", "places").dropDuplicates(["node"]))
-    links = _links(sets, percent)
-    groups = connected_components(links)
+    classes = checkpointed(listed.groupBy("node").agg(F.min("id").alias("first")))
+    groups = connected_components(_links(listed, percent))
     named = classes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = named.groupBy("group").agg(F.min("first").alias("component_id"))
     named = named.join(smallest, "group").select("node", "component_id")
@@ -108,48 +132,60 @@ def group_similar(
     )
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether the parities of entries `a` and `b` leave room for enough common elements."""
+    differ = sum(F.bit_count(F.col(f"{a}.parities")[k].bitwiseXOR(F.col(f"{b}.parities")[k])) for k in range(4))
+    total = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return (100 + percent) * (total - differ) >= 2 * percent * total
+
+
+def _links(listed: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between nodes that connect the same groups as all links would."""
-    block = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
-    entries = sets.select("node", "n", block.alias("block"), F.explode(F.arrays_zip("heads", "places")).alias("e"))
+    block = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int").alias("block")
+    heads = listed.select("node", "n", "heads", "places").dropDuplicates(["node"])  # equal sets are one
+    entries = heads.select("node", "n", block, F.explode(F.arrays_zip("heads", "places")).alias("e"))
     entries = entries.select("node", "n", "block", F.col("e.heads").alias("element"), F.col("e.places").alias("place"))
+    shared = entries.groupBy("element").agg(F.count("*").alias("entries")).where("entries > 1").select("element")
+    entries = checkpointed(entries.join(shared, "element"))  # lists of one set are gone
+
+    sets = listed.select("node", "n", "elements", "parities", "wide").dropDuplicates(["node"])
+    sets = checkpointed(sets.join(entries.select("node").distinct(), "node", "left_semi"))
 
-    leader = F.min(F.struct("place", "node", "n")).alias("leader")
+    leader = F.min(F.struct("place", "node")).alias("leader")
     leaders = entries.groupBy("element", "block").agg(leader, F.count("*").alias("entries")).where("entries > 1")
-    near = entries.join(leaders, ["element", "block"]).select(
-        "node", "n", F.col("leader.node").alias("other"), F.col("leader.n").alias("other_n")
-    )
-    pairs = near.where(F.col("node") != F.col("other")).select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    ).distinct()
-    first = checkpointed(_verified(pairs, sets, percent))
-
-    groups = connected_components(first)
-    entries = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    mixed = entries.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    entries = entries.join(mixed.select("element"), "element", "left_semi")
-    left = entries.withColumn("block", F.explode(F.array(*[F.col("block") + d for d in (-1, 0, 1)])))
-    x, y = left.alias("x"), entries.alias("y")
+    near = entries.join(leaders.select("element", "block", F.col("leader.node").alias("other")), ["element", "block"])
+    pairs = near.where("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    groups = connected_components(_verified(pairs.distinct(), sets, percent))
+
+    grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    mixed = grouped.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    grouped = grouped.join(mixed.select("element"), "element", "left_semi").join(sets.select("node", "parities"), "node")
+    x = grouped.withColumn("up", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("block", F.col("block") + F.col("up")).alias("x")
+    y = grouped.alias("y")
     room = 1 + F.least(F.col("x.n") - F.col("x.place") - 1, F.col("y.n") - F.col("y.place") - 1)
-    possible = (
-        (F.col("x.element") == F.col("y.element")) & (F.col("x.block") == F.col("y.block")) & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.group") != F.col("y.group")) & _close(F.col("x.n"), F.col("y.n"), room, percent)
+    fits = (
+        (F.col("x.element") == F.col("y.element")) & (F.col("x.block") == F.col("y.block"))
+        & ((F.col("x.up") == 1) | (F.col("x.node") < F.col("y.node"))) & (F.col("x.group") != F.col("y.group"))
+        & _close(F.col("x.n"), F.col("y.n"), room, percent) & _possible("x", "y", percent)
     )
-    more = x.join(y, possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    return first.union(_verified(more, sets, percent))
+    more = x.join(y, fits).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()  # each pair once
+    return groups.toDF("a", "b").union(_verified(more, sets, percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
 
+    light = sets.select("node", "n", "wide")
+    both = pairs.join(light.toDF("a", "a_n", "a_wide"), "a").join(light.toDF("b", "b_n", "b_wide"), "b")
+    cells = F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(cells, F.lit(0), lambda x, y: x + y)
+    total = F.col("a_n") + F.col("b_n")
+    likely = both.where((100 + percent) * (total - differ) >= 2 * percent * total).select("a", "b", "a_n", "b_n")
+
     @F.arrow_udf("long")
     def common(left: pa.Array, right: pa.Array) -> pa.Array:
-        read = lambda x: np.frombuffer(x.as_buffer(), np.uint64)
-        return pa.array([len(np.intersect1d(read(a), read(b), True)) for a, b in zip(left, right)], pa.int64())
-
-    a = sets.select(F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("elements").alias("a_set"))
-    b = sets.select(F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("elements").alias("b_set"))
-    both = pairs.join(a, "a").join(b, "b")
-    fits = (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    both = both.where(fits).withColumn("common", common("a_set", "b_set"))
+        return pa.array([len(np.intersect1d(_unpacked(a), _unpacked(b), True)) for a, b in zip(left, right)], pa.int64())
+
+    full = sets.select("node", "elements")
+    both = likely.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b").withColumn("common", common("a_set", "b_set"))
     return both.where(_close(F.col("a_n"), F.col("b_n"), F.col("common"), percent)).select("a", "b")

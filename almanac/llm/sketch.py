@@ -28,10 +28,10 @@ def _cells(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RepeatSketch:
-    """For each of two rows of cells, one bit a cell: whether it was counted twice or more."""
+    """For each row of cells, one bit a cell: whether it was counted twice or more."""
 
     bits: int
-    rows: tuple[np.ndarray, np.ndarray]
+    rows: tuple[np.ndarray, ...]
 
     def repeated(self, keys: np.ndarray) -> np.ndarray:
         """True for each key whose estimated count is two or more."""
@@ -42,25 +42,39 @@ class RepeatSketch:
         return result
 
 
-def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], bits: int = 27) -> RepeatSketch:
-    """Count the keys of a one-column table of texts in two rows of 2**bits cells.
+def _pack_cells(cells: np.ndarray) -> bytes:
+    """Sorted 16-bit cells as steps, low bytes first: the high ones are mostly 0 and compress away."""
+    steps = np.diff(cells, prepend=cells.dtype.type(0))
+    return (steps & 255).astype(np.uint8).tobytes() + (steps >> 8).astype(np.uint8).tobytes()
+
+
+def _unpack_cells(packed: pa.Buffer) -> np.ndarray:
+    low, high = np.frombuffer(packed, np.uint8).astype(np.int64).reshape(2, -1)
+    return np.cumsum(low + (high << 8))
+
+
+def sketch_repeats(
+    texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], bits: int = 27, rows: int = 2
+) -> RepeatSketch:
+    """Count the keys of a one-column table of texts in one or two rows of 2**bits cells.
 
     `keys_of` returns the 64-bit keys of a block of texts, each key once for each text that has it.
-    The result takes 2**bits / 4 bytes.
+    The result takes 2**bits / 8 bytes a row. A second row squares the share of false reports
+    while the sketch is sparse.
     """
     slices = 1 << max(0, bits - SLICE_BITS)
     width = min(bits, SLICE_BITS)
 
     def packed(keys: list[np.ndarray]) -> pa.RecordBatch:
         numbers, cells = [], []
-        for row in range(2):
+        for row in range(rows):
             own = np.sort(_cells(np.concatenate(keys), row, bits))
             own = own[np.concatenate([[True] * min(2, len(own)), own[2:] != own[:-2]])]  # a cell twice at most
             bounds = np.searchsorted(own, np.arange(slices + 1, dtype=np.uint64) << np.uint64(width))
-            low = (own & np.uint32((1 << width) - 1)).astype("<u2")
+            low = own & np.uint32((1 << width) - 1)
             for number in np.flatnonzero(np.diff(bounds)):
                 numbers.append(row * slices + number)
-                cells.append(low[bounds[number] : bounds[number + 1]].tobytes())
+                cells.append(_pack_cells(low[bounds[number] : bounds[number + 1]]))
         return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(cells, pa.binary())], ["slice", "cells"])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +103,7 @@ def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray],
                     if current is not None:
                         yield flags()
                     current, counts = number, np.zeros(1 << width, np.uint8)
-                more = np.bincount(np.frombuffer(cells.as_buffer(), "<u2"), minlength=1 << width)
+                more = np.bincount(_unpack_cells(cells.as_buffer()), minlength=1 << width)
                 counts = np.minimum(counts + more, 2).astype(np.uint8)
         if current is not None:
             yield flags()
@@ -97,8 +111,7 @@ def sketch_repeats(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray],
     parts = texts.mapInArrow(sketch, "slice int, cells binary")
     merged = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, "slice int, flags binary")
     size = (1 << width) // 8
-    table = np.zeros((2 * slices, size), np.uint8)
-    for row in merged.toLocalIterator():
+    table = np.zeros((rows * slices, size), np.uint8)
+    for row in merged.collect():  # all rows together are the sketch
         table[row["slice"]] = np.frombuffer(row["flags"], np.uint8)
-    flat = table.reshape(2, -1)
-    return RepeatSketch(bits, (flat[0], flat[1]))
+    return RepeatSketch(bits, tuple(table.reshape(rows, -1)))
