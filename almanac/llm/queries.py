@@ -104,7 +104,6 @@ def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for each document, by a model that never sees the held-out fifth's labels."""
     docs = read_table(spark, base_dir, "documents")
     held_out = fold(5) == 0
-    labels = read_table(spark, base_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id").select("text", "toxic"))
+    model = fit_toxicity(docs, read_table(spark, base_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

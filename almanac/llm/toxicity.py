@@ -165,16 +165,15 @@ def _level(weights: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(weights * 2), LEVELS - 1).astype(np.int32)
 
 
-def learn_terms(labelled: DataFrame, sample_rows: int = 5_000, most: int = 300) -> list[str]:
+def learn_terms(docs: DataFrame, labels: DataFrame, sample_rows: int = 5_000, most: int = 300) -> list[str]:
     """Words and stems that stand almost only in toxic texts, at most `most`.
 
     Reads a bounded sample, at most `sample_rows` toxic and as many clean texts, chosen by a hash of
-    the text. A word counts once for each different word before it, not once for each text: words of
+    the id. A word counts once for each different word before it, not once for each text: words of
     a text that was copied a hundred times always follow the same words and don't add up.
     """
-    some = labelled.where("text IS NOT NULL").withColumn("_order", F.xxhash64("text"))
-    chosen = [some.where(F.col("toxic") == kind).select("_order").orderBy("_order").limit(sample_rows) for kind in (0, 1)]
-    some = some.join(chosen[0].union(chosen[1]).distinct(), "_order", "left_semi")
+    kinds = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for kind in (0, 1)]
+    some = docs.join(F.broadcast(kinds[0].union(kinds[1])), "doc_id").where("text IS NOT NULL")  # at most 2 * sample_rows ids
     words = F.filter(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
     words = some.select("toxic", words.alias("words"))
     pairs = F.explode(F.zip_with(F.slice("words", F.lit(2), F.size("words")), "words", lambda w, before: F.struct(w.alias("word"), before.alias("before"))))
@@ -188,16 +187,17 @@ def learn_terms(labelled: DataFrame, sample_rows: int = 5_000, most: int = 300)
     return [t for t in found if not any(t.rstrip("*") != stem and t.startswith(stem) for stem in stems)]
 
 
-def fit_toxicity(labelled: DataFrame, insults: tuple[str, ...] | list[str] = tuple(INSULTS)) -> ToxicityModel:
-    """Learn terms, harmless look-alikes and level probabilities from rows with `text` and `toxic` 0 or 1.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, insults: tuple[str, ...] | list[str] = tuple(INSULTS)) -> ToxicityModel:
+    """Learn terms, harmless look-alikes and the probability of each level of weight.
 
-    Look-alikes and levels are counted over all labelled rows. Without labelled rows, levels fall
-    back to one half for the first hit and more for further ones.
+    `docs` has doc_id and text, `labels` doc_id and toxic; other values than 0 and 1 are no labels.
+    Look-alikes and levels are counted over all labelled documents. Texts are read where they lie:
+    only their hits are joined with the labels. Without labels, levels fall back to a plain guess.
     """
-    labelled = labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    automaton = LexiconAutomaton([*insults, *learn_terms(labelled)])
-    context = labelled.sparkSession.sparkContext
-    shared = context.broadcast(automaton)
+    docs = docs.select("doc_id", "text")
+    labels = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    automaton = LexiconAutomaton([*insults, *learn_terms(docs, labels)])
+    shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     @F.arrow_udf("array<struct<word string, edits int, weight double>>")
     def hits(texts: pa.Array) -> pa.Array:
@@ -205,7 +205,7 @@ def fit_toxicity(labelled: DataFrame, insults: tuple[str, ...] | list[str] = tup
         rows = [[{"word": w, "edits": e, "weight": x} for w, e, x in row] for row in _hits(shared.value, texts)]
         return pa.array(rows, kind)
 
-    found = checkpointed(labelled.select("toxic", hits("text").alias("hits")))  # small: hits only
+    found = checkpointed(docs.select("doc_id", hits("text").alias("hits")).join(labels, "doc_id"))
     near = found.select("toxic", F.explode("hits").alias("hit")).where("hit.edits > 0").groupBy("hit.word")
     harmless = near.agg(F.avg("toxic").alias("bad")).where("bad < 0.5").orderBy("bad", "word").limit(100_000)
     harmless = frozenset(r["word"] for r in harmless.collect())
