@@ -35,9 +35,10 @@ def month_index(ts: str | Column) -> Column:
 
 
 def _month_offset_key(ts: Column) -> Column:
-    # Day of month and time of day as fixed-width text: comparing two keys compares how far
-    # each timestamp lies into its month, independent of any session time zone.
-    return F.date_format(ts, "ddHHmmss.SSSSSS")
+    # Seconds into the month, from fields read off the value itself: a session time zone with
+    # clock changes doesn't move them.
+    minutes = (F.dayofmonth(ts) * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60 + F.date_part(F.lit("SECOND"), ts)
 
 
 def whole_months(start: str | Column, end: str | Column) -> Column:

@@ -22,6 +22,11 @@ def title_lookup(df: DataFrame, title: str) -> DataFrame:
     return df.where(F.col("name") == title)
 
 
+def _units(column: str = "total_shipped"):
+    """Units summed exactly, so that equal totals tie whatever order their parts were added in."""
+    return F.sum(F.col(column).cast("decimal(28,10)"))
+
+
 def best_sellers(df: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` titles by units over all their releases, with first year and critic range.
 
@@ -30,11 +35,12 @@ def best_sellers(df: DataFrame, k: int = 10) -> DataFrame:
     per_title = df.groupBy("name").agg(
         F.min("year").alias("first_year"),
         F.count(F.lit(1)).alias("nbr_platforms"),
-        F.sum("total_shipped").alias("sum_total_shipped"),
+        _units().alias("sum_total_shipped"),
         F.min("critic_score").alias("min_critic_score"),
         F.max("critic_score").alias("max_critic_score"),
     )
-    return per_title.orderBy(F.col("sum_total_shipped").desc(), F.col("name").asc()).limit(k)
+    top = per_title.orderBy(F.col("sum_total_shipped").desc(), F.col("name").asc()).limit(k)
+    return top.withColumn("sum_total_shipped", F.col("sum_total_shipped").cast("double"))
 
 
 def _tenths(score: str):
@@ -90,16 +96,16 @@ def yearly_leaders(df: DataFrame) -> DataFrame:
     """
     rows = df.where(F.col("year").isNotNull())
     totals = rows.groupBy("year").agg(
-        F.count(F.lit(1)).alias("total_games"), F.sum("total_shipped").alias("total_sales")
+        F.count(F.lit(1)).alias("total_games"), _units().cast("double").alias("total_sales")
     )
     platforms = rank_within(
         rows.groupBy("year", "platform").agg(F.count(F.lit(1)).alias("_n")), ["year"], [F.col("_n").desc()], "_r"
     ).where(F.col("_r") == 1).select("year", F.col("platform").alias("most_popular_platform"))
     titles = rank_within(
-        rows.groupBy("year", "name").agg(F.sum("total_shipped").alias("_u")), ["year"], [F.col("_u").desc()], "_r"
+        rows.groupBy("year", "name").agg(_units().alias("_u")), ["year"], [F.col("_u").desc()], "_r"
     ).where(F.col("_r") == 1).select("year", F.col("name").alias("most_popular_game"))
     pubs = rank_within(
-        rows.groupBy("year", "publisher").agg(F.sum("total_shipped").alias("_u")), ["year"], [F.col("_u").desc()], "_r"
+        rows.groupBy("year", "publisher").agg(_units().alias("_u")), ["year"], [F.col("_u").desc()], "_r"
     ).where(F.col("_r") <= 2)
     pub_cols = pubs.groupBy("year").agg(
         F.max(F.when(F.col("_r") == 1, F.col("publisher"))).alias("publisher1"),
@@ -142,10 +148,33 @@ def platform_lifecycle(df: DataFrame) -> DataFrame:
 def publisher_yearly_share(df: DataFrame) -> DataFrame:
     """Each publisher's share of the year's units and its rank in the year."""
     rows = df.where(F.col("year").isNotNull() & F.col("publisher").isNotNull())
-    per = rows.groupBy("year", "publisher").agg(F.sum("total_shipped").alias("units"))
-    year_units = F.sum("units").over(Window.partitionBy("year"))
-    per = per.withColumn("share_pct", F.col("units") * 100.0 / year_units)
-    return rank_within(per, ["year"], [F.col("units").desc()], "rank_in_year")
+    per = rows.groupBy("year", "publisher").agg(_units().alias("_u"))
+    year_units = F.sum("_u").over(Window.partitionBy("year")).cast("double")
+    units = F.col("_u").cast("double")
+    per = per.select("year", "publisher", units.alias("units"), (units * 100.0 / year_units).alias("share_pct"), "_u")
+    return rank_within(per, ["year"], [F.col("_u").desc()], "rank_in_year").drop("_u")
+
+
+def publisher_concentration(df: DataFrame) -> DataFrame:
+    """Per year: publishers, units, the sum of squared shares times 10000, and the top four's share.
+
+    A concentration of 10000 means a single publisher. Rows without a year or publisher are left
+    out; years without units have neither figure. Only one row per year and publisher is ranked.
+    """
+    rows = df.where(F.col("year").isNotNull() & F.col("publisher").isNotNull())
+    per = rows.groupBy("year", "publisher").agg(_units().alias("u"))
+    ordered = per.withColumn("place", F.row_number().over(Window.partitionBy("year").orderBy(F.col("u").desc(), "publisher")))
+    years = ordered.withColumn("u", F.col("u").cast("double")).groupBy("year").agg(
+        F.count(F.lit(1)).alias("publishers"),
+        F.sum("u").alias("units"),
+        F.sum(F.col("u") * F.col("u")).alias("squares"),
+        F.sum(F.when(F.col("place") <= 4, F.col("u"))).alias("top"),
+    )
+    return years.select(
+        "year", "publishers", "units",
+        F.try_divide(F.col("squares") * 10000, F.col("units") * F.col("units")).alias("concentration"),
+        F.try_divide(F.col("top") * 100, F.col("units")).alias("top4_share_pct"),
+    )
 
 
 def multi_platform_titles(df: DataFrame) -> DataFrame:
@@ -196,9 +225,11 @@ def developer_track_record(df: DataFrame) -> DataFrame:
     above_year_avg_share.
     """
     scored = df.where(F.col("critic_score").isNotNull() & F.col("year").isNotNull())
-    year_avg = scored.groupBy("year").agg(F.avg("critic_score").alias("_year_avg"))
-    rows = df.where(F.col("developer").isNotNull()).join(year_avg, "year", "left")
-    beats = F.when(F.col("_year_avg").isNotNull(), (F.col("critic_score") > F.col("_year_avg")).cast("int"))
+    score = F.col("critic_score").cast("decimal(12,6)")
+    year_total = scored.groupBy("year").agg(F.sum(score).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    rows = df.where(F.col("developer").isNotNull()).join(year_total, "year", "left")
+    # score > sum / n without dividing: a mean of equal scores is not below them by a rounding error
+    beats = (score * F.col("_n") > F.col("_sum")).cast("int")
     per = rows.groupBy("developer").agg(
         F.count(F.lit(1)).alias("releases"),
         F.sum("total_shipped").alias("units"),
@@ -215,6 +246,10 @@ def developer_track_record(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runners on a table folder
 
 
+def publisher_concentration_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publisher_concentration(read_table(spark, base_dir, "game_sales", GAMES_SCHEMA))
+
+
 def _games(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "game_sales", GAMES_SCHEMA)
 

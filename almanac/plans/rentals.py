@@ -706,6 +706,41 @@ def payment_amount_quantiles(
     )
 
 
+def store_weekday_hours(rentals: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Rentals per store of the copy, weekday (1 is Monday) and hour of the day as stored.
+
+    Rentals are counted per copy and hour before stores are joined, so a busy store is no hot key.
+    """
+    weekday = (F.weekday("rental_date") + 1).cast("int").alias("weekday")
+    per_copy = rentals.groupBy("inventory_id", weekday, F.hour("rental_date").alias("hour")).agg(F.count("*").alias("n"))
+    stores = per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id")
+    return stores.groupBy("store_id", "weekday", "hour").agg(F.sum("n").alias("rentals"))
+
+
+def idle_copies(rentals: DataFrame, inventory: DataFrame, days: int = 90) -> DataFrame:
+    """Copies without a rental in the `days` before the latest rental of any copy.
+
+    Copies never rented are included; `not_returned` marks those with a rental still open.
+    """
+    per_copy = rentals.groupBy("inventory_id").agg(
+        F.max("rental_date").alias("last_rental_date"), F.max(F.col("return_date").isNull()).alias("not_returned")
+    )
+    since = rentals.agg((F.max("rental_date") - F.make_dt_interval(F.lit(days))).alias("since")).scalar()
+    copies = inventory.select("inventory_id", "film_id", "store_id").join(per_copy, "inventory_id", "left")
+    idle = copies.where(F.col("last_rental_date").isNull() | (F.col("last_rental_date") < since))
+    return idle.withColumn("not_returned", F.coalesce("not_returned", F.lit(False)))
+
+
+def store_weekday_hours_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = RentalStore.from_folder(spark, base_dir)
+    return store_weekday_hours(store.rentals, store.inventory)
+
+
+def idle_copies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = RentalStore.from_folder(spark, base_dir)
+    return idle_copies(store.rentals, store.inventory)
+
+
 # ---------------------------------------------------------------- runners on a table folder
 
 

@@ -49,8 +49,10 @@ class TableStore:
     def _committed(self, name: str) -> int | None:
         try:
             commits = self.spark.read.parquet(f"{self.path(name)}/_commits")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no commit yet
+                return None
+            raise
         row = commits.agg(F.max("committed").alias("c")).first()
         return None if row is None or row["c"] is None else int(row["c"])
 

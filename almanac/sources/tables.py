@@ -40,27 +40,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def latest_per_key(df: DataFrame, keys: list[str], version: str, whole_row: bool = False) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     """Keep, for every key, the row with the greatest ``version``.
 
-    Each column is picked by its own grouped ``max`` over a (version, value) struct, so Spark
-    combines rows map-side before the single shuffle on the key: a key that arrives many
-    times (a hot key, or a stream of repeats) costs one row per partition on the wire. Because
-    every column is a separate aggregate, Catalyst drops the aggregates a query never reads
-    and the Parquet scan reads only the columns in use. Rows equal in key and version must be
-    copies of each other; exact repeats collapse.
-
-    ``whole_row`` suits callers that always keep every column, such as merges: one struct over
-    the whole row is one aggregate instead of one per column, and nothing could be pruned.
+    Each column is picked by its own ``max_by``. Rows are combined before the single shuffle on the
+    key, so a key that arrives many times costs one row per partition on the wire, and columns that
+    a query never reads are neither aggregated nor scanned. Rows equal in key and version must be
+    copies of each other; exact repeats collapse. A null in the newest version stays null.
     """
-    others = [c for c in df.columns if c not in keys and c != version]
-    if whole_row:
-        best = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_best")
-        out = df.groupBy(*keys).agg(best)
-        return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [version, *others]]).select(*df.columns)
-    picks = [F.max(F.struct(F.col(version).alias("v"), F.col(c).alias("x")))["x"].alias(c) for c in others]
-    out = df.groupBy(*keys).agg(F.max(version).alias(version), *picks)
-    return out.select(*df.columns)
+    picks = [F.max_by(c, version).alias(c) for c in df.columns if c not in keys and c != version]
+    return df.groupBy(*keys).agg(F.max(version).alias(version), *picks).select(*df.columns)
 
 
 def current_rentals(rental: DataFrame) -> DataFrame:

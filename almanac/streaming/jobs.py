@@ -116,9 +116,10 @@ def maintain_hourly_rentals(feed: DataFrame, target: StreamTarget, trigger: dict
     Versions of a rental share its rental_date, so deduplicating on rental_id first makes
     each rental count once however many versions or repeats arrive.
     """
+    hour = F.make_dt_interval(F.lit(0), F.hour("rental_date"))  # as stored, whatever the session's time zone
     hourly = (
         feed.dropDuplicates(["rental_id"])
-        .groupBy(F.date_trunc("hour", F.col("rental_date")).cast("timestamp_ntz").alias("hour_start"))
+        .groupBy((F.to_date("rental_date").cast("timestamp_ntz") + hour).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("rentals"))
     )
     return _start(hourly, target, _merge_updates(target, ["hour_start"]), "update", trigger)

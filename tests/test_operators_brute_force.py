@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,18 +199,21 @@ def test_approximate_profile_keeps_exact_nulls_and_extremes(spark):
         assert abs(approx[col].distinct_values - exact[col].distinct_values) <= 0.04 * exact[col].distinct_values
 
 
-def test_user_score_model_beats_the_mean_on_held_out_rows(spark, sf001):
-    games = read_table(spark, sf001, "game_sales", GAMES_SCHEMA).distinct()
-    both = games.where(F.col("critic_score").isNotNull() & F.col("user_score").isNotNull())
-    train, held = both.randomSplit([0.8, 0.2], seed=17)
-    model = models.fit_user_score_model(train)
-    scored = models.predict_user_score(model, held)
-    mean = train.agg(F.avg("user_score")).first()[0]
-    err = scored.agg(
-        F.avg((F.col("predicted_user_score") - F.col("user_score")) ** 2).alias("model"),
-        F.avg((F.lit(mean) - F.col("user_score")) ** 2).alias("mean"),
-    ).first()
-    assert err.model <= err.mean
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_user_scores_are_predicted_about_as_well_as_by_the_critics(spark, data_root, scale):
+    """Twenty random halves: the error is at most 1.05 times that of taking the critic score."""
+    games = read_table(spark, str(data_root / scale), "game_sales", GAMES_SCHEMA).distinct()
+    both = games.where("critic_score IS NOT NULL AND user_score IS NOT NULL").select("critic_score", "user_score")
+    rows = both.collect()
+    for seed in range(20):
+        shuffled = random.Random(seed).sample(rows, len(rows))
+        train, held = shuffled[: len(rows) // 2], shuffled[len(rows) // 2 :]
+        gap = sum(r.user_score - r.critic_score for r in train) / (len(train) + 400)
+        if seed == 0:
+            assert math.isclose(models.fit_user_score_gap(spark.createDataFrame(train)), gap, rel_tol=1e-9)
+        guess = [min(max(r.critic_score + gap, 1), 10) for r in held]
+        error = sum(abs(g - r.user_score) for g, r in zip(guess, held))
+        assert error <= 1.05 * sum(abs(r.critic_score - r.user_score) for r in held)
 
 
 def test_churn_scores_cover_active_customers_once(spark, sf001):
