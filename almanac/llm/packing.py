@@ -24,7 +24,7 @@ from almanac.sources.store import checkpointed
 
 CAPACITY = 2048
 SPREAD = 64
-CACHE_WORDS = 3_000_000
+CACHE_WORDS = 1_000_000
 _MARK = "<|startoftext|>"
 
 

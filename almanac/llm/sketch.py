@@ -19,7 +19,7 @@ from almanac.llm.wordhash import filled, mix, text_blocks
 
 SLICE_BITS = 16
 _SEEDS = (0x243F6A8885A308D3, 0x13198A2E03707344)
-_BATCH_KEYS = 2_000_000
+_BATCH_KEYS = 1_000_000
 
 
 def _cells(keys: np.ndarray, row: int, bits: int) -> np.ndarray:

@@ -47,13 +47,13 @@ def glob_rule(pattern: str, verdict: str) -> UrlRule:
 
 #: Hosts and paths that rarely carry text worth reading: ads, link farms, betting, logins, carts.
 GENERAL_RULES = (
-    glob_rule("*.ads-*", "block"),
-    glob_rule("*.ads.*", "block"),
-    glob_rule("*.adserver*", "block"),
+    glob_rule("*.ads-*/*", "block"),
+    glob_rule("*.ads.*/*", "block"),
+    glob_rule("*.adserver*/*", "block"),
     glob_rule("*spam*.*/*", "block"),
-    glob_rule("*-bets.*", "block"),
+    glob_rule("*-bets.*/*", "block"),
     glob_rule("*casino*.*/*", "block"),
-    glob_rule("*.doubleclick.*", "block"),
+    glob_rule("*.doubleclick.*/*", "block"),
     glob_rule("*/wp-login*", "block"),
     glob_rule("*/cart/*", "block"),
 )
