@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from almanac.sources.store import checkpointed
@@ -13,24 +13,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `component` is that smallest node. Each round hangs every node's larger neighbours on its
     smallest one, then does the same with the smaller neighbours (large star, small star). Rounds
-    grow with the logarithm of the longest chain. Nothing but a count and a checksum reaches the
-    driver; lineage is cut by a checkpoint a round.
+    grow with the logarithm of the longest chain. A round that changes no edge is the last. Only the
+    number of changes reaches the driver; lineage is cut by a checkpoint a round.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-    edges = checkpointed(edges.where("node > component").distinct())
-    state = _fingerprint(edges)
+    edges = checkpointed(edges.where("node > component"))
     while True:
         both = edges.union(edges.select("component", "node"))
         least = both.groupBy("node").agg(F.least(F.min("component"), F.first("node")).alias("root"))
-        larger = both.join(least, "node").where("component > node").select(F.col("component").alias("node"), "root")
-        smallest = larger.groupBy("node").agg(F.min("root").alias("component"))
-        moved = larger.join(smallest, "node").where("root > component").select(F.col("root").alias("node"), "component")
-        edges = checkpointed(smallest.union(moved).distinct())
-        before, state = state, _fingerprint(edges)
-        if state == before:
+        larger = both.join(least, "node").where("component > node").select(
+            F.col("component").alias("node"), "root", (F.col("root") != F.col("node")).cast("int").alias("changed")
+        )
+        smallest = larger.groupBy("node").agg(F.min("root").alias("component"), F.max("changed").alias("changed"))
+        moved = larger.join(smallest.select("node", "component"), "node").where("root > component")
+        moved = moved.select(F.col("root").alias("node"), "component", F.lit(1).alias("changed"))
+        changes = Observation()
+        edges = checkpointed(smallest.union(moved).observe(changes, F.sum("changed").alias("n"))).drop("changed")
+        if not changes.get["n"]:
             return edges
-
-
-def _fingerprint(edges: DataFrame) -> tuple[int, int | None]:
-    row = edges.agg(F.count("*").alias("n"), F.expr("sum(cast(xxhash64(node, component) as decimal(38, 0)))").alias("h")).first()
-    return row["n"], row["h"]

@@ -122,7 +122,7 @@ def group_similar(
     described = checkpointed(rows.mapInArrow(describe, schema))
     listed = described.where("node IS NOT NULL")
     classes = checkpointed(listed.groupBy("node").agg(F.min("id").alias("first")))
-    groups = connected_components(_links(listed, percent))
+    groups = _groups(listed, percent)
     named = classes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = named.groupBy("group").agg(F.min("first").alias("component_id"))
     named = named.join(smallest, "group").select("node", "component_id")
@@ -139,8 +139,8 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * (total - differ) >= 2 * percent * total
 
 
-def _links(listed: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between nodes that connect the same groups as all links would."""
+def _groups(listed: DataFrame, percent: int) -> DataFrame:
+    """(node, component) for every node that links join to a smaller one."""
     block = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int").alias("block")
     heads = listed.select("node", "n", "heads", "places").dropDuplicates(["node"])  # equal sets are one
     entries = heads.select("node", "n", block, F.explode(F.arrays_zip("heads", "places")).alias("e"))
@@ -169,7 +169,8 @@ def _links(listed: DataFrame, percent: int) -> DataFrame:
         & _close(F.col("x.n"), F.col("y.n"), room, percent) & _possible("x", "y", percent)
     )
     more = x.join(y, fits).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()  # each pair once
-    return groups.toDF("a", "b").union(_verified(more, sets, percent))
+    more = checkpointed(_verified(more, sets, percent))
+    return groups if more.isEmpty() else connected_components(groups.toDF("a", "b").union(more))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
