@@ -120,6 +120,7 @@ def group_similar(
         "parities array<long>, wide array<long>"
     )
     described = checkpointed(rows.mapInArrow(describe, schema))
+    sketch.destroy()  # the checkpoint is never computed again: free the sketch on all machines
     listed = described.where("node IS NOT NULL")
     classes = checkpointed(listed.groupBy("node").agg(F.min("id").alias("first")))
     groups = _groups(listed, percent)
