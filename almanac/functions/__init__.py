@@ -9,6 +9,7 @@ from almanac.functions.expressions import (
     month_label,
     safe_ratio,
     shift_months,
+    undo_double_decoding,
     value_text,
     whole_months,
     year_month,
@@ -23,6 +24,7 @@ __all__ = [
     "month_label",
     "safe_ratio",
     "shift_months",
+    "undo_double_decoding",
     "value_text",
     "whole_months",
     "year_month",

@@ -88,6 +88,18 @@ def ascii_lower(c: str | Column) -> Column:
     return F.translate(_col(c), _UPPER, _LOWER)
 
 
+def undo_double_decoding(c: str | Column) -> Column:
+    """Text whose UTF-8 bytes were once read as single characters, as it was before (``MÃ¶rk``: ``Mörk``).
+
+    Only a text with characters above U+007F, none above U+00FF, whose characters taken as bytes are
+    valid UTF-8, was damaged that way. Any other text stays as it is.
+    """
+    text = _col(c)
+    bytes_only = text.rlike("[^\\x00-\\x7F]") & ~text.rlike("[^\\x00-\\xFF]")
+    repaired = F.when(bytes_only, F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string")))
+    return F.coalesce(repaired, text)
+
+
 def value_text(c: str | Column, data_type: T.DataType) -> Column:
     """Text form of a value for column profiles.
 

@@ -8,6 +8,9 @@ in parallel and adds each bucket's offset, which comes from a table with one row
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +91,25 @@ def top_n_per_group(
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= n)
 
 
+def rank_large_groups(df: DataFrame, groups: list[str], value: str, out: str, total: str | None = None) -> DataFrame:
+    """Rank ``value`` (largest first, with gaps) inside groups too large to sort in one task.
+
+    Each group is first reduced to one row per distinct value with its number of rows. Only these few
+    rows are ordered; their ranks are then joined back. ``total`` names an extra column for the group's
+    sum of ``value``. Nulls rank last, and null groups are groups of their own.
+    """
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*groups)
+    better = group.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    added = [(F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).cast("long").alias(out)]
+    if total:
+        added.append(F.sum(F.col(value) * F.col("_n")).over(group).alias(total))
+    keys = [*groups, value]
+    ranks = counts.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *added)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    return df.join(ranks, same).drop(*[f"_key_{k}" for k in keys])
+
+
 def rank_within(df: DataFrame, groups: list[str], order: list[Column], out: str, dense: bool = False) -> DataFrame:
     """Rank (with gaps, or dense) inside each group, as a bigint column."""
     w = Window.partitionBy(*groups).orderBy(*order)

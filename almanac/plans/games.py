@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.functions.expressions import half_up_ratio
+from almanac.functions.expressions import half_up_ratio, safe_ratio
 from almanac.operators.profile import profile_columns
 from almanac.operators.ranking import rank_within
+from almanac.operators.scalars import attach
 from almanac.sources.tables import GAMES_SCHEMA, read_table
 
 SERIES = ["nbr_games_released", "avg_critic_score", "avg_user_score"]
@@ -243,6 +244,25 @@ def developer_track_record(df: DataFrame) -> DataFrame:
     )
 
 
+def market_shares(sales: DataFrame) -> DataFrame:
+    """Each publisher's share of units per market, beside its share of all markets together.
+
+    Takes (market, publisher, units). Rows without a publisher or without units are left out.
+    """
+    known = sales.where(F.col("publisher").isNotNull() & F.col("units").isNotNull())
+    per = known.groupBy("market", "publisher").agg(_units("units").alias("_units"))
+    per = rank_within(per, ["market"], [F.col("_units").desc()], "rank_in_market")
+    over = lambda *groups: F.sum("_units").over(Window.partitionBy(*groups))
+    per = per.withColumns({"_market": over("market"), "_publisher": over("publisher")})
+    everything = per.agg(F.sum("_units").alias("_all"))
+    return attach(per, everything).select(
+        "market", "publisher", F.col("_units").cast("double").alias("units"),
+        (safe_ratio("_units", "_market") * 100).alias("share_pct"),
+        (safe_ratio("_publisher", "_all") * 100).alias("overall_share_pct"),
+        "rank_in_market",
+    )
+
+
 # ---------------------------------------------------------------- runners on a table folder
 
 
@@ -305,3 +325,7 @@ def missing_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def developer_track_record_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return developer_track_record(_games(spark, base_dir))
+
+
+def market_shares_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market_shares(read_table(spark, base_dir, "market_sales"))

@@ -12,9 +12,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions.expressions import undo_double_decoding, year_month
 from almanac.sources.store import TableStore, storage_root
 from almanac.sources.tables import GAMES_SCHEMA, NAMES_SCHEMA, latest_per_key, read_table
 
+IDS_PER_PART = 10_000_000  # ids in one range of a stored table; must not change for a table once stored
+
 RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date", "last_update"]
 
@@ -68,7 +71,7 @@ def merge_latest(
 
     The merge is order-free and idempotent: the result depends only on the set of rows ever
     merged, so batches may come in any split and order, and a batch merged twice after a
-    restart changes nothing.
+    restart changes nothing. Every merge rewrites the table, which suits small ones.
     """
     incoming = batch.select(*columns)
     if store.exists(table):
@@ -77,6 +80,83 @@ def merge_latest(
     return store.read(table)
 
 
+def merge_by_id(
+    store: TableStore,
+    table: str,
+    batch: DataFrame,
+    keys: list[str],
+    version: str,
+    columns: list[str],
+    ids_per_part: int = IDS_PER_PART,
+) -> DataFrame:
+    """``merge_latest`` for large tables whose first key is a growing id.
+
+    The table is stored in ranges of that id. New rows mostly bring recent ids, so a batch rewrites
+    a few ranges, however large the table has become.
+    """
+    part = F.coalesce(F.floor(F.col(keys[0]) / ids_per_part), F.lit(0))
+    store.update(table, batch.select(*columns), part, lambda rows: latest_per_key(rows, keys, version))
+    return store.read(table)
+
+
+def clean_renters(renter: DataFrame) -> DataFrame:
+    """Customer accounts with clean names and e-mail, and the person each belongs to.
+
+    Accounts that share an e-mail address are one person, named by the smallest customer_id. Equal
+    names alone link nothing, and an account without an address is its own person.
+    """
+    filled = lambda text: F.when(text != "", text)
+    rows = renter.select(
+        "customer_id",
+        *[filled(F.upper(F.trim(c))).alias(c) for c in ("first_name", "last_name")],
+        filled(F.lower(F.trim("email"))).alias("email"),
+        "store_id", "active", "create_date",
+    )
+    people = rows.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("customer_id").alias("_first"))
+    person = F.coalesce("_first", "customer_id").alias("person_id")
+    return rows.join(people, "email", "left").select("customer_id", person, *rows.columns[1:])
+
+
+def ingest_renters(renter: DataFrame, store: TableStore, table: str = "renters_clean") -> DataFrame:
+    """Replace stored ``table`` with the cleaned customer accounts."""
+    store.replace(table, clean_renters(renter))
+    return store.read(table)
+
+
+def repair_games(games: DataFrame, store: TableStore, table: str = "games_repaired") -> DataFrame:
+    """Store ``games`` with titles and company names mended where their text was decoded twice."""
+    mended = {c: undo_double_decoding(c) for c in ("name", "publisher", "developer")}
+    store.replace(table, games.withColumns(mended))
+    return store.read(table)
+
+
+def extend_rental_mart(
+    store: TableStore, table: str, rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame
+) -> DataFrame:
+    """Take a batch of rental and payment rows into a wide table with one row per rental.
+
+    The batch is merged into stored current rentals and payments, and the wide table is built from
+    these, split by month of rental. So any split into batches gives the same table, and a batch
+    taken twice changes nothing.
+    """
+    rentals = merge_by_id(store, f"{table}_rentals", rental, ["rental_id"], "last_update", RENTAL_COLUMNS)
+    payments = merge_by_id(store, f"{table}_payments", payment, ["payment_id"], "last_update", PAYMENT_COLUMNS)
+    paid = payments.where(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(
+        F.count(F.lit(1)).alias("_payments"), F.sum("amount").alias("_paid")
+    )
+    copies = inventory.select("inventory_id", "film_id", "store_id")
+    films = film.select("film_id", "title", "rental_rate")
+    rows = rentals.join(copies, "inventory_id", "left").join(films, "film_id", "left").join(paid, "rental_id", "left")
+    wide = rows.select(
+        "rental_id", "customer_id", "inventory_id", "rental_date", "return_date",
+        year_month("rental_date").alias("year_month"), "film_id", "store_id", "title", "rental_rate",
+        F.coalesce("_payments", F.lit(0)).cast("long").alias("payments"),
+        F.coalesce("_paid", F.lit(0)).cast("decimal(38,2)").alias("paid"),
+    )
+    store.replace(table, wide, split_by="year_month")
+    return store.read(table)
+
+
 # ---------------------------------------------------------------- runners on a table folder
 
 
@@ -96,13 +176,27 @@ def games_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rental_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     batch = read_table(spark, base_dir, "rental")
-    return merge_latest(
+    return merge_by_id(
         _store(spark), f"rental_current_{table_tag(base_dir)}", batch, ["rental_id"], "last_update", RENTAL_COLUMNS
     )
 
 
 def payment_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     batch = read_table(spark, base_dir, "payment")
-    return merge_latest(
+    return merge_by_id(
         _store(spark), f"payment_current_{table_tag(base_dir)}", batch, ["payment_id"], "last_update", PAYMENT_COLUMNS
     )
+
+
+def renter_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest_renters(read_table(spark, base_dir, "renter"), _store(spark), f"renters_clean_{table_tag(base_dir)}")
+
+
+def games_text_repair_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    games = read_table(spark, base_dir, "game_sales", GAMES_SCHEMA)
+    return repair_games(games, _store(spark), f"games_repaired_{table_tag(base_dir)}")
+
+
+def rental_mart_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    rental, payment, inventory, film = [read_table(spark, base_dir, t) for t in ("rental", "payment", "inventory", "film")]
+    return extend_rental_mart(_store(spark), f"rental_mart_{table_tag(base_dir)}", rental, payment, inventory, film)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.functions.expressions import ascii_lower
+from almanac.functions.expressions import ascii_lower, safe_ratio
 from almanac.operators.distribution import equal_width_histogram, gaussian_density
-from almanac.operators.ranking import global_rank, top_n_per_group
+from almanac.operators.ranking import global_rank, rank_large_groups, top_n_per_group
 from almanac.operators.scalars import attach
 from almanac.sources.tables import read_table
 
@@ -158,6 +158,44 @@ def years_as_leader(df: DataFrame, gender: str = "M") -> DataFrame:
     )
 
 
+def longest_lead(df: DataFrame) -> DataFrame:
+    """Per name that ever led its sex: its longest unbroken run of years as leader.
+
+    A year with another leader, or with none, ends a run. Of equally long runs the earliest counts.
+    """
+    order = [F.col("count").desc(), F.col("name").asc()]
+    leaders = top_n_per_group(_sexed(df), ["gender", "year"], order, 1).select("gender", "name", "year")
+    # consecutive years minus their row number are constant within a run
+    place = F.row_number().over(Window.partitionBy("gender", "name").orderBy("year"))
+    runs = leaders.withColumn("_run", F.col("year") - place).groupBy("gender", "name", "_run").agg(
+        F.count(F.lit(1)).alias("longest_run"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    best = top_n_per_group(runs, ["gender", "name"], [F.col("longest_run").desc(), F.col("first_year").asc()], 1)
+    return best.select("gender", "name", "longest_run", "first_year", "last_year")
+
+
+def region_popularity(df: DataFrame) -> DataFrame:
+    """Each name's share of births per region, sex and year, beside its share in all regions together.
+
+    Takes (id, region, name, gender, year, count). A re-sent row does not count again: of rows equal
+    in region, name, gender and year, the one with the smallest id stays.
+    """
+    known = df.where(F.col("count").isNotNull())
+    births = known.groupBy("region", "gender", "year", "name").agg(F.min_by("count", "id").alias("births"))
+    rows = rank_large_groups(births, ["region", "gender", "year"], "births", "rank_in_region", total="_region")
+    everywhere = F.sum("births").over(Window.partitionBy("gender", "year", "name"))  # one row per region
+    years = births.groupBy(F.col("gender").alias("_gender"), F.col("year").alias("_year")).agg(F.sum("births").alias("_all"))
+    rows = rows.withColumn("_name", everywhere).join(
+        years, F.col("gender").eqNullSafe(F.col("_gender")) & F.col("year").eqNullSafe(F.col("_year"))
+    )
+    return rows.select(
+        "region", "gender", "year", "name", "births",
+        (safe_ratio("births", "_region") * 100).alias("share_pct"),
+        (safe_ratio("_name", "_all") * 100).alias("overall_share_pct"),
+        "rank_in_region",
+    )
+
+
 def gender_crossover(df: DataFrame) -> DataFrame:
     """Names given to both sexes: each sex's total and the female share."""
     rows = _sexed(df)
@@ -176,11 +214,7 @@ def _year_name_totals(df: DataFrame) -> DataFrame:
 
 def yearly_rank_change(df: DataFrame) -> DataFrame:
     """Each name's rank within its sex and year, and its move since the year before."""
-    totals = _year_name_totals(df)
-    ranked = totals.withColumn(
-        "rank_in_year",
-        F.rank().over(Window.partitionBy("year", "gender").orderBy(F.col("total").desc())).cast("long"),
-    )
+    ranked = rank_large_groups(_year_name_totals(df), ["year", "gender"], "total", "rank_in_year")
     w = Window.partitionBy("gender", "name").orderBy("year")
     consecutive = F.lag("year").over(w) == F.col("year") - 1
     ranked = ranked.withColumn("previous_rank", F.when(consecutive, F.lag("rank_in_year").over(w)))
@@ -431,3 +465,11 @@ def popularity_momentum_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sex_share_shift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sex_share_shift(_names(spark, base_dir))
+
+
+def longest_lead_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return longest_lead(_names(spark, base_dir))
+
+
+def region_popularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return region_popularity(read_table(spark, base_dir, "region_names"))

@@ -23,8 +23,8 @@ from almanac.functions.expressions import (
     whole_months,
     year_month,
 )
-from almanac.operators.intervals import band_join
-from almanac.operators.ranking import global_rank, rank_within, top_n_per_group
+from almanac.operators.intervals import band_join, band_totals
+from almanac.operators.ranking import global_rank, rank_large_groups, rank_within, top_n_per_group
 from almanac.operators.scalars import attach
 from almanac.sources.tables import current_payments, current_rentals, read_table
 
@@ -97,14 +97,12 @@ def monthly_customer_rank(rentals: DataFrame, renter: DataFrame) -> DataFrame:
 
     Customers are grouped by full name, so namesakes merge.
     """
-    named = rentals.join(renter.select("customer_id", "first_name", "last_name"), "customer_id")
-    per = named.groupBy(
-        year_month("rental_date").alias("year_month_rental"),
-        full_name("first_name", "last_name").alias("customer_name"),
-    ).agg(F.count(F.lit(1)).alias("total_rentals"))
-    month = Window.partitionBy("year_month_rental")
-    per = rank_within(per, ["year_month_rental"], [F.col("total_rentals").desc()], "rank_customers")
-    per = per.withColumn("total_rentals_in_month", F.sum("total_rentals").over(month).cast("long"))
+    month = year_month("rental_date").alias("year_month_rental")
+    per = rentals.groupBy(month, "customer_id").agg(F.count(F.lit(1)).alias("_rentals"))
+    names = renter.select("customer_id", full_name("first_name", "last_name").alias("customer_name"))
+    per = per.join(names, "customer_id").groupBy("year_month_rental", "customer_name")
+    per = per.agg(F.sum("_rentals").alias("total_rentals"))
+    per = rank_large_groups(per, ["year_month_rental"], "total_rentals", "rank_customers", total="total_rentals_in_month")
     return per.orderBy(F.col("year_month_rental").desc(), "rank_customers", F.col("customer_name").asc_nulls_first())
 
 
@@ -301,11 +299,11 @@ def film_profitability(
 ) -> DataFrame:
     """Per film: rental-payment pairs within the band, their revenue against replacement cost
     (counted once per pair), the most prolific cast member and a dense revenue rank."""
-    pairs = rental_payment_matches(rentals, payments, within_seconds)
-    per_film = (
-        pairs.join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .groupBy("film_id")
-        .agg(F.count(F.lit(1)).alias("total_rentals"), F.sum("amount").cast(MONEY).alias("total_revenue"))
+    per_copy = band_totals(
+        rentals, payments, "customer_id", "rental_date", "payment_date", "inventory_id", "amount", within_seconds
+    )
+    per_film = _film_of_rental(per_copy, inventory).groupBy("film_id").agg(
+        F.sum("matches").alias("total_rentals"), F.sum("total").cast(MONEY).alias("total_revenue")
     )
     films = per_film.join(film.select("film_id", F.col("title").alias("film_title"), "replacement_cost"), "film_id")
     films = films.withColumn(
@@ -373,6 +371,70 @@ def store_monthly_revenue(payments: DataFrame, staff: DataFrame) -> DataFrame:
     return per.withColumn("change_pct", change)
 
 
+def refund_rates(payments: DataFrame, refund: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per store and month of payment: the share of payments refunded and the money paid back.
+
+    A refund counts in the month of the payment it names, whenever it was made.
+    """
+    once = refund.groupBy("refund_id").agg(F.first(F.struct("payment_id", "amount")).alias("_r"))
+    back = once.groupBy(F.col("_r.payment_id").alias("payment_id")).agg(F.sum("_r.amount").alias("_back"))
+    dated = payments.where(F.col("payment_date").isNotNull()).join(back, "payment_id", "left")
+    per = dated.groupBy("staff_id", year_month("payment_date").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("_payments"), F.sum("amount").alias("_revenue"),
+        F.count("_back").alias("_refunded"), F.sum("_back").alias("_paid_back"),
+    )
+    per = per.join(staff.select("staff_id", "store_id"), "staff_id").groupBy("store_id", "year_month").agg(
+        F.sum("_payments").alias("payments"), F.sum("_revenue").cast(MONEY).alias("revenue"),
+        F.sum("_refunded").alias("refunded_payments"),
+        F.coalesce(F.sum("_paid_back"), F.lit(0)).cast(MONEY).alias("refunded"),
+    )
+    return per.withColumn("refund_rate_pct", safe_ratio("refunded_payments", "payments") * 100)
+
+
+def revenue_by_tenure(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Average revenue per customer by months since the first rental.
+
+    A month of tenure averages over the customers whose tenure reaches it by the latest payment's
+    month, whether they paid then or not.
+    """
+    dated = payments.where(F.col("payment_date").isNotNull())
+    start = rentals.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    start = start.agg(month_index(F.min("rental_date")).alias("_start"))
+    last = dated.agg(month_index(F.max("payment_date")).alias("_last"))
+    cohorts = attach(start.groupBy("_start").agg(F.count(F.lit(1)).alias("_n")), last).where("_start <= _last")
+    months = F.explode(F.sequence(F.lit(0), F.col("_last") - F.col("_start"))).alias("months_since_first")
+    reached = cohorts.select("_n", months).groupBy("months_since_first").agg(F.sum("_n").alias("customers"))
+    paid = dated.groupBy("customer_id", month_index("payment_date").alias("_month")).agg(F.sum("amount").alias("_paid"))
+    tenure = (F.col("_month") - F.col("_start")).alias("months_since_first")
+    revenue = paid.join(start, "customer_id").groupBy(tenure).agg(F.sum("_paid").alias("_revenue"))
+    return reached.join(revenue, "months_since_first", "left").select(
+        "months_since_first", "customers",
+        F.coalesce("_revenue", F.lit(0)).cast(MONEY).alias("revenue"),
+        safe_ratio(F.coalesce("_revenue", F.lit(0)), "customers").alias("revenue_per_customer"),
+    )
+
+
+def next_film(rentals: DataFrame, inventory: DataFrame, k: int = 5) -> DataFrame:
+    """For each film, the ``k`` films that its customers most often rent next.
+
+    Rentals follow each other within a day first. Then the last of each day is linked to the first of
+    the customer's next active day, so a customer with very many rentals is spread over days.
+    """
+    rows = _film_of_rental(rentals, inventory).withColumn("_day", F.to_date("rental_date"))
+    order = ["rental_date", "rental_id"]
+    following = F.lead("film_id").over(Window.partitionBy("customer_id", "_day").orderBy(*order))
+    within = rows.select("film_id", following.alias("next_film_id"))
+    place = F.struct(*order)
+    days = rows.groupBy("customer_id", "_day").agg(
+        F.min_by("film_id", place).alias("_first"), F.max_by("film_id", place).alias("film_id")
+    )
+    later = F.lead("_first").over(Window.partitionBy("customer_id").orderBy("_day"))
+    steps = within.unionByName(days.select("film_id", later.alias("next_film_id")))
+    times = steps.where("film_id != next_film_id").groupBy("film_id", "next_film_id").agg(F.count(F.lit(1)).alias("times"))
+    top = top_n_per_group(times, ["film_id"], [F.col("times").desc(), F.col("next_film_id").asc()], k)
+    return top.select("film_id", F.col("position").cast("int"), "next_film_id", "times")
+
+
 def film_monthly_top(rentals: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most rented films of each month (rentals desc, film_id asc)."""
     per = (
@@ -876,3 +938,18 @@ def store_film_availability_job(spark: SparkSession, base_dir: str) -> DataFrame
 def customer_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _store(spark, base_dir)
     return customer_balance(s.rentals, s.payments, s.inventory, s.film)
+
+
+def refund_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _store(spark, base_dir)
+    return refund_rates(s.payments, read_table(spark, base_dir, "refund"), s.staff)
+
+
+def revenue_by_tenure_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _store(spark, base_dir)
+    return revenue_by_tenure(s.rentals, s.payments)
+
+
+def next_film_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _store(spark, base_dir)
+    return next_film(s.rentals, s.inventory)

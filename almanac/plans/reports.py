@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators.profile import profile_columns
 from almanac.plans import games, names, rentals
-from almanac.plans.ingest import PAYMENT_COLUMNS, RENTAL_COLUMNS, merge_latest, table_tag
+from almanac.plans.ingest import PAYMENT_COLUMNS, RENTAL_COLUMNS, merge_by_id, table_tag
 from almanac.sources.store import TableStore, storage_root
 from almanac.sources.tables import GAMES_SCHEMA, read_table
 
@@ -64,10 +64,10 @@ def games_report(spark: SparkSession, raw: DataFrame, store: TableStore, prefix:
 def rentals_report(spark: SparkSession, base_dir: str, store: TableStore, prefix: str) -> DataFrame:
     raw_rental = read_table(spark, base_dir, "rental")
     raw_payment = read_table(spark, base_dir, "payment")
-    current_rental = merge_latest(
+    current_rental = merge_by_id(
         store, f"{prefix}_rental_current", raw_rental, ["rental_id"], "last_update", RENTAL_COLUMNS
     )
-    current_payment = merge_latest(
+    current_payment = merge_by_id(
         store, f"{prefix}_payment_current", raw_payment, ["payment_id"], "last_update", PAYMENT_COLUMNS
     )
     s = rentals.RentalStore.from_raw(raw_rental, raw_payment, spark, base_dir)

@@ -2,15 +2,21 @@
 
 A table lives under ``<root>/<name>/``. Every write goes to a fresh ``data/v=<n>/`` folder and
 is published by a one-row Parquet commit record in ``_commits/v=<n>/`` written only after the
-data write has succeeded. Readers take the newest committed version, so they see either the
-old table or the new one, never a half-written folder. Writes never touch older versions,
-which also makes a rerun after a lost executor or driver safe.
+data write has succeeded. The record names the table's schema and the folders that make it up, so
+an update can write some parts anew and keep the others. Readers take the newest record, so they
+see either the old table or the new one, never a half-written folder. Writes never touch older
+versions, which also makes a rerun after a lost executor or driver safe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import re
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -46,41 +52,72 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _committed(self, name: str) -> int | None:
+    def version(self, name: str) -> int | None:
+        """The newest published version, found by listing the commit records without reading them."""
         try:
-            commits = self.spark.read.parquet(f"{self.path(name)}/_commits")
+            records = self.spark.read.schema("record string").parquet(f"{self.path(name)}/_commits").inputFiles()
         except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no commit yet
+            if error.getCondition() == "PATH_NOT_FOUND":  # no commit yet
                 return None
             raise
-        row = commits.agg(F.max("committed").alias("c")).first()
-        return None if row is None or row["c"] is None else int(row["c"])
+        return max((int(re.search(r"/v=(\d+)/[^/]*$", file)[1]) for file in records), default=None)
 
     def exists(self, name: str) -> bool:
-        return self._committed(name) is not None
+        return self.version(name) is not None
 
-    def replace(self, name: str, df: DataFrame, version: int | None = None) -> int:
+    def _record(self, name: str, version: int) -> dict:
+        record = self.spark.read.parquet(f"{self.path(name)}/_commits/v={version}")
+        return json.loads(record.select("record").first()[0])
+
+    def _publish(self, name: str, version: int, schema: T.StructType, parts: dict[str, str]) -> None:
+        record = json.dumps({"schema": schema.jsonValue(), "parts": parts})
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(record).alias("record"))
+        marker.write.mode("overwrite").parquet(f"{self.path(name)}/_commits/v={version}")
+
+    def _rows(self, name: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path(name)}/data/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths).select(*[f"`{c}`" for c in schema.names])
+
+    def replace(self, name: str, df: DataFrame, split_by: str | None = None) -> int:
         """Write ``df`` as the new content of table ``name`` and publish it; returns its version.
 
-        ``version`` lets an idempotent caller (a streaming batch) pin the version number, so a
-        repeated attempt rewrites the same unpublished folder instead of adding a new one.
+        ``split_by`` names a column whose values get a folder each, so that filters on it skip the
+        other folders. Large values are written by several tasks, small ones by one.
         """
-        current = self._committed(name)
-        if version is None:
-            version = 0 if current is None else current + 1
-        elif current is not None and version <= current:
-            return current
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/data/v={version}")
-        marker = self.spark.range(1).select(F.lit(version).cast("long").alias("committed"))
-        marker.write.mode("overwrite").parquet(f"{self.path(name)}/_commits/v={version}")
+        current = self.version(name)
+        version = 0 if current is None else current + 1
+        writer = df.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else df.write
+        writer.mode("overwrite").parquet(f"{self.path(name)}/data/v={version}")
+        self._publish(name, version, df.schema, {"all": f"v={version}"})
+        return version
+
+    def update(self, name: str, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]) -> int:
+        """Combine ``rows`` with the stored rows of the same parts; all other parts stay as they are.
+
+        ``part`` gives the whole number of a row's part. ``combine`` takes old and new rows together
+        and returns the part's new rows, with the same columns. It must not move rows between parts,
+        and a table must always be updated with the same ``part``. The driver holds one folder name
+        for each part of the table.
+        """
+        current = self.version(name)
+        version = 0 if current is None else current + 1
+        parts = {} if current is None else self._record(name, current)["parts"]
+        touched = [str(r[0]) for r in rows.select(part.cast("long")).distinct().collect()]
+        stored = self._rows(name, rows.schema, [parts[p] for p in touched if p in parts])
+        merged = combine(stored.unionByName(rows)).select(*rows.columns).withColumn("_part", part.cast("long"))
+        merged.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(
+            f"{self.path(name)}/data/v={version}"
+        )
+        parts |= {p: f"v={version}/_part={p}" for p in touched}
+        self._publish(name, version, rows.schema, parts)
         return version
 
     def read(self, name: str) -> DataFrame:
         """The newest published version of table ``name``."""
-        version = self._committed(name)
+        version = self.version(name)
         if version is None:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
-        return self.spark.read.parquet(f"{self.path(name)}/data/v={version}")
-
-    def version(self, name: str) -> int | None:
-        return self._committed(name)
+        record = self._record(name, version)
+        return self._rows(name, T.StructType.fromJson(record["schema"]), list(record["parts"].values()))

@@ -7,7 +7,9 @@ from almanac.streaming.jobs import (
     maintain_current_rentals,
     maintain_daily_revenue,
     maintain_hourly_rentals,
+    maintain_settlements,
     read_late_rows,
+    read_settlements,
     record_rental_events,
 )
 
@@ -18,6 +20,8 @@ __all__ = [
     "maintain_current_rentals",
     "maintain_daily_revenue",
     "maintain_hourly_rentals",
+    "maintain_settlements",
     "read_late_rows",
+    "read_settlements",
     "record_rental_events",
 ]

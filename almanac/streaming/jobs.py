@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from almanac.plans.ingest import PAYMENT_COLUMNS, RENTAL_COLUMNS, merge_latest
+from almanac.plans.ingest import PAYMENT_COLUMNS, RENTAL_COLUMNS, merge_by_id, merge_latest
 from almanac.sources.store import TableStore
 
 RENTAL_SCHEMA = T.StructType(
@@ -79,7 +79,7 @@ def maintain_current_rentals(feed: DataFrame, target: StreamTarget, trigger: dic
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(target.store, target.table, batch, ["rental_id"], "last_update", RENTAL_COLUMNS)
+        merge_by_id(target.store, target.table, batch, ["rental_id"], "last_update", RENTAL_COLUMNS)
 
     return _start(feed, target, merge, "append", trigger)
 
@@ -182,7 +182,7 @@ def divert_late_rentals(
             late = batch.where(F.col("last_update") < cutoff)
             timely = batch.where(F.col("last_update") >= cutoff)
         late.select(*RENTAL_COLUMNS).write.mode("overwrite").parquet(f"{late_folder}/batch={batch_id}")
-        merge_latest(store, live.table, timely, ["rental_id"], "last_update", RENTAL_COLUMNS)
+        merge_by_id(store, live.table, timely, ["rental_id"], "last_update", RENTAL_COLUMNS)
         before = F.lit(progress).cast("timestamp_ntz")
         new_progress = timely.agg(F.greatest(F.max("last_update"), before).alias("progress")).withColumn(
             "batch", F.lit(batch_id).cast("long")
@@ -197,3 +197,38 @@ def read_late_rows(store: TableStore, late_table: str) -> DataFrame:
     fields = [f for f in RENTAL_SCHEMA.fields if f.name in RENTAL_COLUMNS]
     schema = T.StructType([*fields, T.StructField("batch", T.LongType())])
     return store.spark.read.schema(schema).parquet(store.path(late_table))
+
+
+def maintain_settlements(rentals: DataFrame, payments: DataFrame, target: StreamTarget, trigger: dict) -> StreamingQuery:
+    """Keep a ledger of both feeds, from which ``read_settlements`` tells what is paid for each rental.
+
+    The ledger holds a rental's newest version and each payment that names it once. Entries are stored
+    by ranges of rental_id, so a payment finds its rental however far apart they arrive, and a batch
+    rewrites only the ranges it touches. Batches, restarts and the order of the feeds don't matter.
+    """
+    rented = rentals.select(
+        "rental_id", F.lit(None).cast("long").alias("payment_id"), "customer_id",
+        F.col("return_date").isNotNull().alias("returned"), F.lit(None).cast("decimal(10,2)").alias("amount"), "last_update",
+    )
+    paid = payments.where(F.col("rental_id").isNotNull()).select(
+        "rental_id", "payment_id", F.lit(None).cast("long").alias("customer_id"),
+        F.lit(None).cast("boolean").alias("returned"), "amount", "last_update",
+    )
+    entries = rented.unionByName(paid)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_by_id(target.store, target.table, batch, ["rental_id", "payment_id"], "last_update", entries.columns)
+
+    return _start(entries, target, merge, "append", trigger)
+
+
+def read_settlements(store: TableStore, table: str) -> DataFrame:
+    """Per rental that has arrived: customer, whether it is returned, its payments and the sum paid."""
+    rental = F.col("payment_id").isNull()
+    per = store.read(table).groupBy("rental_id").agg(
+        F.max(F.when(rental, F.col("customer_id"))).alias("customer_id"),
+        F.max(F.when(rental, F.col("returned"))).alias("returned"),
+        F.count("payment_id").alias("payments"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("paid"),
+    )
+    return per.where(F.col("returned").isNotNull())

@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = [
     "baby_names", "game_sales", "renter", "staff", "film", "inventory", "category",
     "film_category", "actor", "film_actor", "rental", "payment",
+    "refund", "region_names", "market_sales",
 ]
 
 

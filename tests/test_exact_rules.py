@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.expressions import whole_months
 from almanac.plans import games, models, rentals
+from almanac.plans.ingest import merge_latest
 from almanac.sources.store import TableStore
 from almanac.sources.tables import GAMES_SCHEMA
 
@@ -68,6 +69,7 @@ def test_months_and_hours_ignore_the_time_zone(spark, zone):
 def test_broken_commit_is_no_missing_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert not store.exists("t")
-    spark.range(1).write.parquet(f"{tmp_path}/t/_commits/v=0")  # no column named committed
-    with pytest.raises(Exception, match="committed"):
-        store.exists("t")
+    spark.range(1).write.parquet(f"{tmp_path}/t/_commits/v=0")  # no column named record
+    assert store.exists("t")
+    with pytest.raises(Exception, match="record"):
+        merge_latest(store, "t", spark.range(1), ["id"], "id", ["id"])
