@@ -1,17 +1,16 @@
 """Delete runs of lines that stand earlier in the corpus, found by winnowing.
 
 Pairs of neighbouring lines are hashed, and of every WINDOW neighbouring hashes the smallest is kept
-as a fingerprint. Any repeated run of WINDOW + 1 lines therefore shares a fingerprint with its
-earlier copy. Each fingerprint is matched with its first place in the corpus only, so a line that
-half the corpus shares gives one match a place. From there the match is extended both ways over all
-equal lines, and runs of at least MIN_RUN lines are deleted in the later place.
+as a fingerprint. Any repeated run of MIN_RUN lines therefore holds a fingerprint that its earlier
+copy has too. Fingerprints that occur once in the corpus end the search there, which leaves little of
+most texts. From the others the match is extended both ways: each run of MIN_RUN lines around a
+fingerprint is looked up by its first place in the corpus, so a run that half the corpus shares gives
+one match a place. Longer repeated runs are covered by their parts, whichever documents hold
+these, and every line in a run with an earlier place is deleted.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from almanac.llm.natives import bind
 from almanac.sources.store import checkpointed
 
 WINDOW = 2
-MIN_RUN = 3
+MIN_RUN = WINDOW + 1  # the lines that WINDOW neighbouring pairs cover
 
 
 def _fingerprints(hashes: Column) -> Column:
@@ -28,22 +27,15 @@ def _fingerprints(hashes: Column) -> Column:
         F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1)).alias("pair"), i.alias("at")
     ))
     least = lambda p: F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(p) - WINDOW, F.lit(0))),
-        lambda i: F.least(*[F.coalesce(F.get(p, i + k), F.get(p, i)) for k in range(WINDOW)]),
+        F.sequence(F.lit(0), F.size(p) - WINDOW), lambda i: F.least(*[F.get(p, i + k) for k in range(WINDOW)])
     ))
-    return F.when(F.size(hashes) >= MIN_RUN, bind(pairs, least))
-
-
-def _equal_runs(own: Column, other: Column, shift: Column) -> Column:
-    """Places of `own` inside runs of MIN_RUN or more lines that equal `other` `shift` places before."""
+    return bind(pairs, least)
 
-    def inside(same: Column) -> Column:
-        at = lambda i: F.coalesce(F.get(same, i), F.lit(False))
-        run = lambda i: reduce(or_, [reduce(and_, [at(i - back + k) for k in range(MIN_RUN)]) for back in range(MIN_RUN)])
-        return F.filter(F.sequence(F.lit(0), F.size(same) - 1), run)
 
-    same = F.transform(own, lambda h, i: F.coalesce(h == F.get(other, i - shift), F.lit(False)))
-    return bind(same, inside)
+def _runs_around(hashes: Column, at: Column) -> Column:
+    """(run, start) for each run of MIN_RUN lines that holds the pair of lines `at`."""
+    starts = F.sequence(F.greatest(at - WINDOW + 1, F.lit(0)), F.least(at, F.size(hashes) - MIN_RUN))
+    return F.transform(starts, lambda i: F.struct(F.xxhash64(*[F.get(hashes, i + k) for k in range(MIN_RUN)]).alias("run"), i.alias("start")))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -60,19 +52,16 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lines = lines.select("id", "copy", F.col("lines.h").alias("hashes"), F.col("lines.i").alias("numbers"))
     lines = checkpointed(lines.dropDuplicates(["id", "copy"]))
 
-    marks = lines.select("id", "copy", F.explode(_fingerprints(F.col("hashes"))).alias("mark")).select("id", "copy", "mark.*")
-    place = F.struct("id", "copy", "at")
-    first = marks.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1")
-    matches = marks.join(first, "pair").where(place != F.col("first"))
-    matches = matches.select(
-        "id", "copy", F.col("first.id").alias("first_id"), F.col("first.copy").alias("first_copy"),
-        (F.col("at") - F.col("first.at")).alias("shift"),
-    ).distinct()
-    earlier = lines.select(F.col("id").alias("first_id"), F.col("copy").alias("first_copy"), F.col("hashes").alias("first_hashes"))
-    both = matches.join(lines, ["id", "copy"]).join(earlier, ["first_id", "first_copy"])
-    places = _equal_runs(F.col("hashes"), F.col("first_hashes"), F.col("shift"))
-    places = both.select("id", "copy", F.transform(places, lambda i: F.get("numbers", i)).alias("lines")).where(F.size("lines") > 0)
-    return places.groupBy("id", "copy").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+    marks = F.transform(_fingerprints(F.col("hashes")), lambda m: F.struct(m.pair, _runs_around(F.col("hashes"), m.at).alias("runs")))
+    marks = lines.select("id", "copy", F.inline(marks))
+    repeated = marks.groupBy("pair").agg(F.count("*").alias("places")).where("places > 1").select("pair")
+    runs = marks.join(repeated, "pair").select("id", "copy", F.inline("runs"))
+    place = F.struct("id", "copy", "start")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    later = runs.join(first.select("run", "first"), "run").where(place != F.col("first"))
+    starts = later.groupBy("id", "copy").agg(F.collect_set("start").alias("starts"))
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda i: F.slice("numbers", i + 1, MIN_RUN))))
+    return starts.join(lines.select("id", "copy", "numbers"), ["id", "copy"]).select("id", "copy", covered.alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

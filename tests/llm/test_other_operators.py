@@ -187,6 +187,22 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_every_repeated_run_of_lines_goes(spark):
+    """Random documents of few different lines: runs whose parts first stand in different documents."""
+    rng = random.Random(3)
+    texts = {i: [rng.choice("abcdefgh") for _ in range(rng.randrange(12))] for i in range(60)}
+    seen, want = set(), {}
+    for i, lines in texts.items():
+        gone = set()
+        for at in range(len(lines) - 2):
+            run = tuple(lines[at:at + 3])
+            gone |= {at, at + 1, at + 2} if run in seen else set()
+            seen.add(run)
+        want[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+    result = drop_repeated_lines(documents(spark, [(i, "\n".join(lines)) for i, lines in texts.items()]))
+    assert {r.doc_id: r.text for r in result.collect()} == want
+
+
 def test_pipeline(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     before = {r.doc_id for r in docs.collect()}
