@@ -464,7 +464,7 @@ def popularity_momentum_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sex_share_shift_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sex_share_shift(_names(spark, base_dir))
+    return sex_share_shift(read_table(spark, base_dir, "region_names"))
 
 
 def longest_lead_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 -- names whose female share of births moved by more than 0.2 from the prior ten years to the last ten
-WITH rows AS (SELECT * FROM baby_names WHERE gender IN ('F', 'M') AND count IS NOT NULL),
+WITH rows AS (SELECT * FROM region_names WHERE gender IN ('F', 'M') AND count IS NOT NULL),
 last AS (SELECT max(year) AS y FROM rows),
 per AS (
   SELECT name,
