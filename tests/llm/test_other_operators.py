@@ -203,6 +203,37 @@ def test_every_repeated_run_of_lines_goes(spark):
     assert {r.doc_id: r.text for r in result.collect()} == want
 
 
+def test_repeated_passages_of_one_or_two_lines_go(spark):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    one, short, left, right = words("a", 50), words("b", 49), words("c", 30), words("d", 20)
+    texts = {
+        1: one, 2: f"new\n{one}", 3: one, 4: short, 5: short, 6: f"{left}\n\n{right}\nend", 7: f"{left}\n{right}", 8: f"{right}\n{left}",
+        9: f"top\n{left}\n{right}", 10: f"{left}\nbetween\n{right}", 11: f"twice {one}\ntwice {one}",
+    }
+    result = drop_repeated_lines(documents(spark, list(texts.items())))
+    gone = {2: "new", 3: "", 7: "", 9: "top", 11: f"twice {one}"}
+    assert {r.doc_id: r.text for r in result.collect()} == texts | gone
+
+
+def test_every_repeated_long_run_of_lines_goes(spark):
+    """Random documents of lines with 1, 26 and 60 words, compared with a plain search."""
+    rng = random.Random(5)
+    pool = [" ".join([name] * n) for name in "abcdefgh" for n in (1, 26, 60)]
+    texts = {i: [rng.choice(pool) for _ in range(rng.randrange(1, 7))] for i in range(60)}
+    seen, want = set(), {}
+    for i, lines in texts.items():
+        gone = set()
+        for at in range(len(lines)):
+            for size in range(1, min(3, len(lines) - at) + 1):
+                run = tuple(lines[at:at + size])
+                if size == 3 or len(" ".join(run).split()) >= 50:
+                    gone |= set(range(at, at + size)) if run in seen else set()
+                    seen.add(run)
+        want[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+    result = drop_repeated_lines(documents(spark, [(i, "\n".join(lines)) for i, lines in texts.items()]))
+    assert {r.doc_id: r.text for r in result.collect()} == want
+
+
 def test_pipeline(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     before = {r.doc_id for r in docs.collect()}
