@@ -4,13 +4,17 @@ Each stage takes (spark, docs, base_dir) and returns a DataFrame. `run` applies
 `documents` table in order; each result is written as Parquet and read again as the next stage's
 input, so a lost executor repeats one stage at most. All stages but the last return the columns of
 `documents`.
+
+Rows equal in id and text are one document, and the near-duplicate stage keeps one row of it. Rows
+that share an id but not the text are different documents. A row without an id is a document as well:
+it comes after all others in its group of near duplicates, and line dedup leaves its text as it is.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.decontaminate import without_benchmark
@@ -19,10 +23,15 @@ from almanac.llm.language_id import UNKNOWN, fit_language_model, identify_langua
 from almanac.llm.line_dedup import drop_repeated_lines
 from almanac.llm.packing import pack_documents
 from almanac.llm.queries import tokenizer_file
-from almanac.sources.store import storage_root
+from almanac.sources.store import checkpointed, storage_root
 from almanac.sources.tables import read_table
 
 
+def _document() -> Column:
+    """What tells documents apart and orders them: the id, missing ones last, then a hash of the text."""
+    return F.struct(F.when(F.col("doc_id").isNull(), True).alias("no_id"), "doc_id", F.xxhash64("text").alias("copy"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; null texts and texts without letters go."""
     predicted = identify_language(docs, fit_language_model(docs), F.col("text"))
@@ -36,14 +45,23 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates: five-word runs, 80 % in common."""
-    first = group_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The first document of each group of near duplicates, once: five-word runs, 80 % in common.
+
+    Of repeated rows, the one whose other columns come first stays.
+    """
+    named = docs.withColumn("document", _document())
+    first = group_similar(named, id_column="document").where("document = component_id")
+    first = checkpointed(first.groupBy("document").agg(F.count("*").alias("rows")))
+    once = named.join(first.where("rows = 1"), "document", "left_semi").select(*docs.columns)
+    repeated = named.join(first.where("rows > 1"), "document", "left_semi")
+    one = repeated.groupBy("document").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return once.union(one)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without_benchmark(docs, read_table(spark, base_dir, "benchmark"))
+    named = docs.withColumn("document", _document())
+    return without_benchmark(named, read_table(spark, base_dir, "benchmark"), "document").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

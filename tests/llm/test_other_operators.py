@@ -234,6 +234,24 @@ def test_every_repeated_long_run_of_lines_goes(spark):
     assert {r.doc_id: r.text for r in result.collect()} == want
 
 
+def test_near_duplicates_with_repeated_rows_and_missing_ids(spark, sf0001):
+    words = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    a, b, c, d, e = map(words, "abcde")
+    rows = [(1, a), (1, a), (2, a + " end"), (None, a), (None, b), (None, b), (None, b + " end"), (3, c), (3, d), (4, d), (5, e), (3, a), (6, None)]
+    docs = documents(spark, rows)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, sf0001)
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(got) == len(set(got)) == 6 and (set(got) - {(None, b), (None, b + " end")}) == {(1, a), (3, c), (3, d), (5, e), (6, None)}
+
+
+def test_benchmark_items_in_documents_without_an_id(spark, sf0001):
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").where("length(text) > 50").first().text
+    docs = documents(spark, [(None, f"before {item} after"), (None, "clean"), (1, item), (1, "clean too")])
+    kept = corpus_pipeline.without_benchmark_items(spark, docs, sf0001)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (1, "clean too")}
+
+
 def test_pipeline(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     before = {r.doc_id for r in docs.collect()}
