@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df``, computed once, written as Parquet to a new shared folder and read from there.
+
+    Like `checkpointed`, it cuts the lineage. Columns are encoded and compressed, and later steps read
+    only those they use, so it suits large intermediate tables.
+    """
+    path = f"{storage_root(df.sparkSession)}/written-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Named tables under one root folder, each replaced atomically by versioned writes."""
 
