@@ -1,7 +1,8 @@
 """Corpus jobs over a folder of Parquet tables, each with production parameters.
 
 Every job takes (spark, base_dir) and reads the whole of its tables: `documents` (doc_id, text, lang),
-`labels` (doc_id, toxic), `benchmark` (item_id, text) or `pages` (page_id, url).
+`labels` (doc_id, quality, toxic), `benchmark` (item_id, text), `pages` (page_id, url) or `embeddings`
+(vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -12,15 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.decontaminate import find_benchmark_items
+from almanac.llm.filter_audit import audit_orders, failed_filters
 from almanac.llm.jaccard_join import group_similar
 from almanac.llm.language_id import fit_language_model, identify_language
 from almanac.llm.license_scan import label_licenses
 from almanac.llm.line_dedup import with_kept_lines
 from almanac.llm.packing import pack_documents
 from almanac.llm.quality_rules import judge_quality, measure_quality
+from almanac.llm.shards import cut_into_shards
 from almanac.llm.substring_dedup import remove_repeated_passages
 from almanac.llm.toxicity import fit_toxicity, toxicity_score
 from almanac.llm.url_filter import judge_urls, site_rule
+from almanac.llm.vector_codes import codebook_digest, compress_vectors
+from almanac.sources.store import written
 from almanac.sources.tables import read_table
 
 SITE_RULES = (
@@ -107,3 +112,35 @@ def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_toxicity(docs, read_table(spark, base_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def filter_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters removes in every order of them, for each language."""
+    docs = read_table(spark, base_dir, "documents")
+    return audit_orders(failed_filters(docs, read_table(spark, base_dir, "labels")))
+
+
+def document_shards_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 40 contiguous shards of nearly equal size, in the order of their ids.
+
+    A document's size is its text's UTF-8 bytes and 16 for the rest of its row. Adding a shard moves all
+    cuts, so `grown_shard` is null.
+    """
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
+    )
+    sharded = cut_into_shards(docs, ["doc_id"], F.col("bytes") + 16, shards=40)
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def vector_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usable embedding as four one-byte codes, with its error and that of its whole label."""
+    coded, codebooks = compress_vectors(read_table(spark, base_dir, "embeddings"))
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))))
+    coded = written(coded.select("id", "label", code.alias("code"), "error"))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")
+    )

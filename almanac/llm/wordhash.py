@@ -40,12 +40,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut a column into row ranges of about BLOCK_BYTES of text; a longer text stands alone."""
+def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut a column into row ranges of about `most` bytes of text; a longer text stands alone."""
     sizes = np.diff(_offsets(texts))
     first, total = 0, 0
     for row, size in enumerate(sizes):
-        if total and total + size > BLOCK_BYTES:
+        if total and total + size > most:
             yield first, row
             first, total = row, 0
         total += size
