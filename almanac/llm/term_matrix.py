@@ -1,7 +1,8 @@
 """A sparse document-term matrix in compressed rows (CSR), built over a dictionary of all words.
 
 Texts are counted in blocks, each with a dictionary of its own. Only these small dictionaries meet in
-a shuffle: there every distinct word gets its number, which then replaces the block's own.
+a shuffle, dealt by the hash of their words. There every distinct word gets one number, which goes
+back to the blocks and replaces their own.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.wordhash import filled, text_blocks
+from almanac.llm.wordhash import IS_SPACE, filled, hash_spans, text_blocks, word_spans
 from almanac.sources.store import written
 
 SHARD_BYTES = 1 << 22
-NUMBER_RANGES = 1024
+WORDS_PER_PART = 1_000_000
 
 
 def count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -36,17 +37,46 @@ def count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa
     return starts, cells % width, counts, coded.dictionary
 
 
-def number_words(words: DataFrame) -> DataFrame:
-    """Rows (word, term) with the distinct values of the column `word`, numbered from 0 without gaps.
+def _lists(starts: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
 
-    Words are numbered in order within ranges of their hash, so the numbers depend on nothing but the
-    words, and no task sorts them all.
+
+def _joined(starts: np.ndarray, words: pa.Array) -> pa.Array:
+    """Words between spaces, as Spark moves one long string at less cost than many short ones."""
+    return pc.binary_join(_lists(starts, words), " ")
+
+
+def _dealt(shards: DataFrame, parts: int) -> DataFrame:
+    """The words of each shard by the part their hash falls in: rows (shard, part, at, words)."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if not words.as_py():
+                    continue
+                text = pa.array([words.as_py()])
+                raw, _, starts, ends = word_spans(text, IS_SPACE)
+                part = (hash_spans(raw, starts, ends, lower=False) % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                used, first = np.unique(part[order], return_index=True)
+                bounds = np.append(first, len(order))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(used), shard)), pa.array(used), _lists(bounds, pa.array(order, pa.int32())),
+                     _joined(bounds, pc.split_pattern(text, " ").flatten().take(pa.array(order)))],
+                    ["shard", "part", "at", "words"],
+                )
+
+    return shards.select("shard", "words").mapInArrow(deal, "shard long, part int, at array<int>, words string")
+
+
+def _numbered(part: pa.Table, parts: int) -> tuple[pa.Table, pa.ChunkedArray, np.ndarray]:
+    """A part's rows in order of their shards, their words, and the number of each.
+
+    Numbers follow the first places of the words, so the part gets the same ones if it is done again.
     """
-    spread = words.distinct().withColumn("part", F.pmod(F.xxhash64("word"), F.lit(NUMBER_RANGES)))
-    sizes = spread.groupBy("part").agg(F.count("*").alias("n"))
-    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    place = F.row_number().over(Window.partitionBy("part").orderBy("word"))
-    return spread.join(F.broadcast(before), "part").select("word", (F.col("before") + place - 1).alias("term"))
+    part = part.combine_chunks().sort_by("shard")
+    words = pc.split_pattern(part["words"], " ").combine_chunks().flatten()
+    return part, words, words.dictionary_encode().indices.to_numpy().astype(np.int64) * parts + part["part"][0].as_py()
 
 
 def term_matrix(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -55,6 +85,7 @@ def term_matrix(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame,
     Words lie between ASCII spaces and keep their case. A row of the matrix is a shard: `rows` holds the
     other columns of its documents, and document i has the terms `terms[starts[i]:starts[i + 1]]`, each
     once, with their `counts`. Null and empty texts have no terms; repeated documents have a row each.
+    Terms are whole numbers from 0, nearly without gaps.
     """
     others = [c for c in docs.columns if c != text_column]
     kept = docs.select(text_column, *others)
@@ -67,29 +98,45 @@ def term_matrix(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame,
             rows = pa.StructArray.from_arrays(batch.columns[1:], names=others)
             for first, last in text_blocks(texts, SHARD_BYTES):
                 starts, terms, counts, words = count_words(texts[first:last])
-                lists = [
-                    rows[first:last], pa.array(starts, pa.int32()), pa.array(terms, pa.int32()), pa.array(counts, pa.int32()), words
-                ]
-                columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
+                lists = [rows[first:last], pa.array(starts, pa.int32()), pa.array(terms, pa.int32()), pa.array(counts, pa.int32())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard], pa.int64()), *columns], ["shard", "rows", "starts", "terms", "counts", "words"]
+                    [pa.array([shard]), *[_lists([0, len(x)], x) for x in lists], pa.array([len(words)]), _joined([0, len(words)], words)],
+                    ["shard", "rows", "starts", "terms", "counts", "n_words", "words"],
                 )
                 shard += 1
 
-    shards = written(
-        kept.mapInArrow(
-            count_blocks,
-            f"shard long, rows array<struct<{fields}>>, starts array<int>, terms array<int>, counts array<int>, words array<string>",
-        )
-    )
-    dictionary = number_words(shards.select(F.explode("words").alias("word")))
-    numbered = shards.select("shard", F.posexplode("words").alias("at", "word")).join(dictionary, "word")
-    numbers = numbered.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("at", "term")))["term"].alias("numbers"))
-    # A shard without any word has no numbers.
-    matrix = shards.drop("words").join(numbers, "shard", "left").select(
-        "shard", "rows", "starts", F.transform("terms", lambda t: F.get("numbers", t)).alias("terms"), "counts"
+    cells = f"rows array<struct<{fields}>>, starts array<int>, terms array<{{}}>, counts array<int>"
+    shards = written(kept.mapInArrow(count_blocks, f"shard long, {cells.format('int')}, n_words long, words string"))
+    n_words = shards.agg(F.sum("n_words")).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_words // WORDS_PER_PART)
+    dealt = _dealt(shards, parts).groupBy("part")
+
+    def number(part: pa.Table) -> pa.Table:
+        part, _, terms = _numbered(part, parts)
+        return pa.table({"shard": part["shard"], "at": part["at"], "terms": _lists(part["at"].combine_chunks().offsets, pa.array(terms))})
+
+    def list_words(part: pa.Table) -> pa.Table:
+        _, words, terms = _numbered(part, parts)
+        _, first = np.unique(terms, return_index=True)
+        return pa.table({"word": words.take(pa.array(first)), "term": terms[first]})
+
+    def translate(shard: pa.Table, numbers: pa.Table) -> pa.Table:
+        shard = shard.combine_chunks()
+        terms = shard["terms"].combine_chunks().flatten().to_numpy()
+        if len(terms):
+            at, number = (pc.list_flatten(numbers[c]).to_numpy() for c in ("at", "terms"))
+            found = np.empty(len(at), np.int64)
+            found[at] = number
+            terms = found[terms]
+        place = shard.schema.get_field_index("terms")
+        return shard.set_column(place, "terms", _lists([0, len(terms)], pa.array(terms, pa.int64())))
+
+    numbers = dealt.applyInArrow(number, "shard long, at array<int>, terms array<long>")
+    matrix = (
+        shards.select("shard", "rows", "starts", "terms", "counts").groupBy("shard").cogroup(numbers.groupBy("shard"))
+        .applyInArrow(translate, f"shard long, {cells.format('long')}")
     )
-    return written(matrix), dictionary
+    return matrix, dealt.applyInArrow(list_words, "word string, term long")
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
