@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.wordhash import IS_SPACE, filled, hash_spans, text_blocks, word_spans
+from almanac.llm.wordhash import filled, hash_words, text_blocks
 from almanac.sources.store import written
 
 SHARD_BYTES = 1 << 22
@@ -24,17 +24,23 @@ WORDS_PER_PART = 1_000_000
 
 
 def count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """A block's rows in compressed form: where each row starts, its words' numbers, their counts, the words."""
+    """A block's rows in compressed form: where each row starts, its words' numbers, their counts, the words.
+
+    Words are numbered in order of their hashes, so that those of one part of the hashes stand together.
+    """
     lists = pc.ascii_split_whitespace(texts)
     rows = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     words = lists.flatten()
     real = pc.not_equal(words, "")
     coded = words.filter(real).dictionary_encode()
-    width = max(1, len(coded.dictionary))
-    cells = rows[real.to_numpy(zero_copy_only=False)] * width + coded.indices.to_numpy()
+    order = np.argsort(hash_words(coded.dictionary, lower=False)[0], kind="stable")
+    width = max(1, len(order))
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.arange(len(order))
+    cells = rows[real.to_numpy(zero_copy_only=False)] * width + numbers[coded.indices.to_numpy()]
     cells, counts = np.unique(cells, return_counts=True)
     starts = np.searchsorted(cells, np.arange(len(texts) + 1) * width)
-    return starts, cells % width, counts, coded.dictionary
+    return starts, cells % width, counts, coded.dictionary.take(pa.array(order))
 
 
 def _lists(starts: np.ndarray, values: pa.Array) -> pa.ListArray:
@@ -47,36 +53,31 @@ def _joined(starts: np.ndarray, words: pa.Array) -> pa.Array:
 
 
 def _dealt(shards: DataFrame, parts: int) -> DataFrame:
-    """The words of each shard by the part their hash falls in: rows (shard, part, at, words)."""
+    """The words of each shard by the part of all hashes that theirs falls in: rows (shard, part, words)."""
+    width = np.uint64(-(-(1 << 64) // parts) if parts > 1 else (1 << 64) - 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if not words.as_py():
-                    continue
-                text = pa.array([words.as_py()])
-                raw, _, starts, ends = word_spans(text, IS_SPACE)
-                part = (hash_spans(raw, starts, ends, lower=False) % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                used, first = np.unique(part[order], return_index=True)
-                bounds = np.append(first, len(order))
+            for shard, words in zip(batch.column(0).to_pylist(), pc.split_pattern(batch.column(1), " ")):
+                words = words.values
+                part = np.minimum(hash_words(words, lower=False)[0] // width, parts - 1)
+                used, first = np.unique(part, return_index=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(used), shard)), pa.array(used), _lists(bounds, pa.array(order, pa.int32())),
-                     _joined(bounds, pc.split_pattern(text, " ").flatten().take(pa.array(order)))],
-                    ["shard", "part", "at", "words"],
+                    [pa.array(np.full(len(used), shard)), pa.array(used.astype(np.int32)), _joined(np.append(first, len(part)), words)],
+                    ["shard", "part", "words"],
                 )
 
-    return shards.select("shard", "words").mapInArrow(deal, "shard long, part int, at array<int>, words string")
+    return shards.where("n_words > 0").select("shard", "words").mapInArrow(deal, "shard long, part int, words string")
 
 
-def _numbered(part: pa.Table, parts: int) -> tuple[pa.Table, pa.ChunkedArray, np.ndarray]:
+def _numbered(part: pa.Table, parts: int) -> tuple[pa.Table, pa.ListArray, np.ndarray]:
     """A part's rows in order of their shards, their words, and the number of each.
 
     Numbers follow the first places of the words, so the part gets the same ones if it is done again.
     """
     part = part.combine_chunks().sort_by("shard")
-    words = pc.split_pattern(part["words"], " ").combine_chunks().flatten()
-    return part, words, words.dictionary_encode().indices.to_numpy().astype(np.int64) * parts + part["part"][0].as_py()
+    words = pc.split_pattern(part["words"], " ").combine_chunks()
+    return part, words, words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) * parts + part["part"][0].as_py()
 
 
 def term_matrix(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -112,26 +113,23 @@ def term_matrix(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame,
     dealt = _dealt(shards, parts).groupBy("part")
 
     def number(part: pa.Table) -> pa.Table:
-        part, _, terms = _numbered(part, parts)
-        return pa.table({"shard": part["shard"], "at": part["at"], "terms": _lists(part["at"].combine_chunks().offsets, pa.array(terms))})
+        part, words, terms = _numbered(part, parts)
+        return pa.table({"shard": part["shard"], "part": part["part"], "terms": _lists(words.offsets, pa.array(terms))})
 
     def list_words(part: pa.Table) -> pa.Table:
         _, words, terms = _numbered(part, parts)
         _, first = np.unique(terms, return_index=True)
-        return pa.table({"word": words.take(pa.array(first)), "term": terms[first]})
+        return pa.table({"word": words.flatten().take(pa.array(first)), "term": terms[first]})
 
     def translate(shard: pa.Table, numbers: pa.Table) -> pa.Table:
         shard = shard.combine_chunks()
         terms = shard["terms"].combine_chunks().flatten().to_numpy()
         if len(terms):
-            at, number = (pc.list_flatten(numbers[c]).to_numpy() for c in ("at", "terms"))
-            found = np.empty(len(at), np.int64)
-            found[at] = number
-            terms = found[terms]
+            terms = pc.list_flatten(numbers.sort_by("part")["terms"]).to_numpy()[terms]
         place = shard.schema.get_field_index("terms")
         return shard.set_column(place, "terms", _lists([0, len(terms)], pa.array(terms, pa.int64())))
 
-    numbers = dealt.applyInArrow(number, "shard long, at array<int>, terms array<long>")
+    numbers = dealt.applyInArrow(number, "shard long, part int, terms array<long>")
     matrix = (
         shards.select("shard", "rows", "starts", "terms", "counts").groupBy("shard").cogroup(numbers.groupBy("shard"))
         .applyInArrow(translate, f"shard long, {cells.format('long')}")
