@@ -8,6 +8,7 @@ around every piece found, Myers' bit-parallel algorithm computes the edit distan
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
@@ -54,33 +55,37 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
 
 
 class ItemFinder:
-    """The pieces of a block of items as one automaton."""
+    """The pieces of a block of items as one automaton, built where it is first used and kept there."""
 
     def __init__(self, items: list[tuple[int, str, int]]):
         """`items` are (id, normalized text, edits allowed)."""
         self.items = items
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
         places: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, text, errors) in enumerate(items):
+        for number, (_, text, errors) in enumerate(self.items):
             for offset, piece in cut_item(text, errors):
                 places.setdefault(piece, []).append((number, offset))
-        self.automaton = ahocorasick.Automaton()
+        automaton = ahocorasick.Automaton()
         for piece, at in places.items():
-            self.automaton.add_word(piece, (len(piece), at))
-        self.automaton.make_automaton()
+            automaton.add_word(piece, (len(piece), at))
+        automaton.make_automaton()
+        return automaton
 
     def search(self, text: str) -> list[tuple[int, int, int]]:
         """For each item found in the normalized text: (item id, edits, end of its best place)."""
         best: dict[int, tuple[int, int]] = {}
-        seen: dict[int, int] = {}
+        compared: set[tuple[int, int]] = set()
         for last, (length, places) in self.automaton.iter(text):
             for number, offset in places:
                 item, pattern, errors = self.items[number]
-                start = last + 1 - length - offset  # where the item begins if nothing moved
-                if best.get(item, (1, 0))[0] == 0 or start < seen.get(number, -1):
+                start = last + 1 - length - offset  # where the item begins if nothing moved; before the text if its head is cut
+                if best.get(item, (1, 0))[0] == 0 or (number, start) in compared:
                     continue
+                compared.add((number, start))
                 low = max(0, start - errors)
-                edits, end = best_match(pattern, text[low : start + len(pattern) + 2 * errors])
-                seen[number] = start + 1 if edits <= errors else seen.get(number, -1)
+                edits, end = best_match(pattern, text[low : start + len(pattern) + errors])
                 if edits <= errors and (item not in best or edits < best[item][0]):
                     best[item] = (edits, low + end)
         return [(item, edits, end) for item, (edits, end) in sorted(best.items())]
@@ -105,10 +110,10 @@ def find_benchmark_items(
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
     result = None
     for items in _item_blocks(benchmark, edit_share, shortest):
-        shared = spark.sparkContext.broadcast(items)
+        shared = spark.sparkContext.broadcast(ItemFinder(items))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(shared.value)
+            finder = shared.value
             for batch in batches:
                 found = [
                     (row, *hit) for row, text in enumerate(batch.column(1)) for hit in finder.search(normalized(text.as_py()))

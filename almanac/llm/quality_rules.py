@@ -1,6 +1,7 @@
 """Quality rules for text: a table of thresholds compiled into one projection of built-in functions.
 
-Measures are ratios of words, symbols, stop words and lines. Each text is judged alone, so the work
+Measures are ratios of words, symbols, stop words and lines. Stop words are those of English, German,
+French and Spanish; leave that rule out for texts in other languages. Each text is judged alone, so the work
 is one pass without a shuffle, and a rule is added by adding a row to the table.
 """
 
@@ -39,7 +40,7 @@ RULES = (
     Threshold("word length", "mean_word_chars", 2, 15),
     Threshold("symbols", "symbols_per_word", None, 0.1),
     Threshold("exclamations", "exclamations_per_word", None, 0.2),
-    Threshold("stop words", "stop_word_share", 0.02, None),
+    Threshold("stop words", "stop_word_share", 1 / 30, None),  # a text without any fails from 30 words on
     Threshold("repeated lines", "dup_line_share", None, 0.5),
 )
 

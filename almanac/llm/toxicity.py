@@ -9,7 +9,7 @@ probability.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,71 +40,83 @@ LEVELS = 24
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _edits_allowed(term: bytes) -> int:
+def _edits_allowed(term: str) -> int:
     return 1 if len(term) >= 5 else 0
 
 
 class LexiconAutomaton:
     """The words within the allowed edits of any term, as one deterministic automaton over bytes.
 
-    Terms of five bytes or more may have one byte inserted, deleted or replaced. A term that ends
-    with ``*`` is a stem: it must stand exactly and takes any ending. State 0 is dead.
+    Terms of five characters or more may have one character inserted, deleted or replaced, or two
+    neighbours swapped. A term that ends with ``*`` is a stem: it must stand exactly and takes any
+    ending. Upper and lower case differ outside ASCII. State 0 is dead.
     """
 
     def __init__(self, terms: list[str]):
-        words = sorted({t.lower().encode() for t in terms if t.strip("*")})
-        children: list[dict[int, int]] = [{}]
+        words = sorted({t.lower() for t in terms if t.strip("*")})
+        children: list[dict[str, int]] = [{}]
         ends: dict[int, int] = {}
         stems: set[int] = set()
         for word in words:
             node = 0
-            for byte in word.rstrip(b"*"):
-                if byte not in children[node]:
-                    children[node][byte] = len(children)
+            for char in word.rstrip("*"):
+                if char not in children[node]:
+                    children[node][char] = len(children)
                     children.append({})
-                node = children[node][byte]
-            if word.endswith(b"*"):
+                node = children[node][char]
+            if word.endswith("*"):
                 stems.add(node)
-            ends[node] = max(ends.get(node, 0), 0 if word.endswith(b"*") else _edits_allowed(word))
-
-        def closed(items: dict[int, int]) -> tuple[tuple[int, int], ...]:
-            """Add what a deleted byte reaches; items map trie nodes to the fewest edits."""
-            for node, edits in list(items.items()):
-                if edits == 0:
+            ends[node] = max(ends.get(node, 0), 0 if word.endswith("*") else _edits_allowed(word))
+
+        # A state holds places in the trie as (node, awaited character) with the fewest edits. A character
+        # is awaited after the first of two swapped ones; the place is then already behind both.
+        def closed(places: dict[tuple[int, str], int]) -> tuple[tuple[tuple[int, str], int], ...]:
+            """Add what a deleted character reaches."""
+            for (node, awaited), edits in list(places.items()):
+                if edits == 0 and not awaited:
                     for child in children[node].values():
-                        items.setdefault(child, 1)
-            return tuple(sorted(items.items()))
+                        places.setdefault((child, ""), 1)
+            return tuple(sorted(places.items()))
 
-        letters = sorted({b for word in words for b in word} - set(b"*"))
-        start = closed({0: 0})
-        numbers, queue, rows = {(): 0, start: 1}, [start], [np.zeros(256, np.int32)]
+        letters = sorted({char for word in words for char in word} - {"*"})
+        start = closed({(0, ""): 0})
+        numbers, queue = {(): 0, start: 1}, [start]
+        steps: list[dict[str, int]] = [dict.fromkeys(["", *letters], 0)]  # "" stands for all other characters
         while queue:
             state = queue.pop(0)
-            row = np.zeros(256, np.int32)
-            for byte in [None, *letters]:
-                reached: dict[int, int] = {}
-                for node, edits in state:
+            step = {}
+            for char in ["", *letters]:
+                reached: dict[tuple[int, str], int] = {}
+
+                def reach(node: int, edits: int, awaited: str = "") -> None:
+                    reached[node, awaited] = min(edits, reached.get((node, awaited), 9))
+
+                for (node, awaited), edits in state:
+                    if awaited:
+                        if char == awaited:
+                            reach(node, 1)
+                        continue
                     if node in stems and edits == 0:
-                        reached[node] = 0
-                    if (child := children[node].get(byte)) is not None:
-                        reached[child] = min(edits, reached.get(child, 9))
+                        reach(node, 0)
+                    if char in children[node]:
+                        reach(children[node][char], edits)
                     if edits == 0:
-                        reached.setdefault(node, 1)  # inserted byte
-                        for child in children[node].values():
-                            reached.setdefault(child, 1)  # replaced byte
+                        reach(node, 1)  # inserted character
+                        for other, child in children[node].items():
+                            reach(child, 1)  # replaced character
+                            if char in children[child]:
+                                reach(children[child][char], 1, other)  # the second of two swapped ones
                 after = closed(reached)
                 if after not in numbers:
                     numbers[after] = len(numbers)
                     queue.append(after)
-                if byte is None:
-                    row[:] = numbers[after]
-                else:
-                    row[byte] = numbers[after]
-            rows.append(row)
+                step[char] = numbers[after]
+            steps.append(step)
+        rows = _byte_rows(steps, letters)
         self.table = np.stack(rows)
-        self.edits = np.full(len(numbers), -1, np.int8)  # -1: no term ends here
+        self.edits = np.full(len(rows), -1, np.int8)  # -1: no term ends here
         for state, number in numbers.items():
-            self.edits[number] = min((e for node, e in state if e <= ends.get(node, -1)), default=-1)
+            self.edits[number] = min((e for (node, awaited), e in state if not awaited and e <= ends.get(node, -1)), default=-1)
 
     def matches(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words that lie near a term, by number, and their edits (0: the term itself)."""
@@ -125,6 +137,41 @@ class LexiconAutomaton:
         return np.concatenate(found)[order], np.concatenate(edits)[order]
 
 
+def _byte_rows(steps: list[dict[str, int]], letters: list[str]) -> list[np.ndarray]:
+    """The automaton's steps by character as steps by UTF-8 byte, with states inside longer characters added."""
+    rows = [np.zeros(256, np.int32) for _ in steps]
+    waiting: dict[tuple[int, int], int] = {}
+
+    def wait(left: int, target: int) -> int:
+        """The state that reaches `target` after `left` more bytes of any kind."""
+        if left == 0 or target == 0:
+            return target
+        if (left, target) not in waiting:
+            waiting[left, target] = len(rows)
+            rows.append(np.full(256, wait(left - 1, target), np.int32))
+        return waiting[left, target]
+
+    wide = [(char.encode(), char) for char in letters if ord(char) >= 128]
+    for number, step in enumerate(steps):
+        row = rows[number]
+        row[:192] = step[""]
+        row[192:224], row[224:240], row[240:] = (wait(left, step[""]) for left in (1, 2, 3))
+        for char in letters:
+            if ord(char) < 128:
+                row[ord(char)] = step[char]
+        inside = {b"": number}
+        for code, char in wide:
+            if step[char] == step[""]:
+                continue
+            for size in range(1, len(code)):
+                if code[:size] not in inside:
+                    inside[code[:size]] = len(rows)
+                    rows.append(np.full(256, wait(len(code) - size - 1, step[""]), np.int32))
+                    rows[inside[code[: size - 1]]][code[size - 1]] = inside[code[:size]]
+            rows[inside[code[:-1]]][code[-1]] = step[char]
+    return rows
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The automaton, words near a term that clean texts use, and a probability for each level."""
@@ -160,13 +207,18 @@ def _hits(automaton: LexiconAutomaton, texts: pa.Array) -> list[list[tuple[str,
     return out
 
 
+def _total_weights(hits: Iterable[Iterable[tuple[str, int, float]]], harmless: frozenset[str]) -> np.ndarray:
+    """The summed weight of each text's hits, harmless look-alikes left out."""
+    return np.array([sum(weight for word, edits, weight in row if edits == 0 or word not in harmless) for row in hits], float)
+
+
 def _level(weights: np.ndarray) -> np.ndarray:
     """Half points of weight, rounded up, so that any hit lies above level 0."""
     return np.minimum(np.ceil(weights * 2), LEVELS - 1).astype(np.int32)
 
 
-def learn_terms(docs: DataFrame, labels: DataFrame, sample_rows: int = 5_000, most: int = 300) -> list[str]:
-    """Words and stems that stand almost only in toxic texts, at most `most`.
+def learn_terms(docs: DataFrame, labels: DataFrame, sample_rows: int = 5_000) -> list[str]:
+    """Words and stems that stand almost only in toxic texts.
 
     Reads a bounded sample, at most `sample_rows` toxic and as many clean texts, chosen by a hash of
     the id. A word counts once for each different word before it, not once for each text: words of
@@ -181,7 +233,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame, sample_rows: int = 5_000, mo
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in (4, 5, 6)]
     terms = places.select("toxic", F.explode(F.array_compact(F.array("word", *stems))).alias("term"))
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    strong = counts.where("bad >= 8 AND bad >= 20 * good").orderBy(F.desc("bad"), "term").limit(most)
+    strong = counts.where("bad >= 8 AND bad >= 20 * good")
     found = sorted(r["term"] for r in strong.collect())
     stems = tuple(t[:-1] for t in found if t.endswith("*"))
     return [t for t in found if not any(t.rstrip("*") != stem and t.startswith(stem) for stem in stems)]
@@ -193,6 +245,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, insults: tuple[str, ...] |
     `docs` has doc_id and text, `labels` doc_id and toxic; other values than 0 and 1 are no labels.
     Look-alikes and levels are counted over all labelled documents. Texts are read where they lie:
     only their hits are joined with the labels. Without labels, levels fall back to a plain guess.
+    Look-alikes reach the driver; as each lies one edit from a term, the terms bound their number.
     """
     docs = docs.select("doc_id", "text")
     labels = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -207,14 +260,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, insults: tuple[str, ...] |
 
     found = checkpointed(docs.select("doc_id", hits("text").alias("hits")).join(labels, "doc_id"))
     near = found.select("toxic", F.explode("hits").alias("hit")).where("hit.edits > 0").groupBy("hit.word")
-    harmless = near.agg(F.avg("toxic").alias("bad")).where("bad < 0.5").orderBy("bad", "word").limit(100_000)
+    harmless = near.agg(F.avg("toxic").alias("bad")).where("bad < 0.5")
     harmless = frozenset(r["word"] for r in harmless.collect())
-    totals: dict[int, list[float]] = defaultdict(lambda: [0.0, 0.0])
-    listed = F.array(*[F.lit(w) for w in sorted(harmless)]).cast("array<string>")
-    kept = F.filter("hits", lambda h: (h["edits"] == 0) | ~F.array_contains(listed, h["word"]))
-    weight = F.aggregate(kept, F.lit(0.0), lambda total, h: total + h["weight"])
-    level = F.least(F.ceil(weight * 2), F.lit(LEVELS - 1)).cast("int")
-    for row in found.groupBy(level.alias("level")).agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect():
+    listed = docs.sparkSession.sparkContext.broadcast(harmless)
+
+    @F.arrow_udf("int")
+    def level(hits: pa.Array) -> pa.Array:
+        return pa.array(_level(_total_weights([[h.values() for h in row] for row in hits.to_pylist()], listed.value)))
+
+    totals: dict[int, list[float]] = {}
+    for row in found.groupBy(level("hits").alias("level")).agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect():
         totals[row["level"]] = [row["bad"], row["n"]]
     return ToxicityModel(automaton, harmless, _rising(totals))
 
@@ -244,10 +299,6 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text: Column) -> Colum
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         known = shared.value
-        weights = np.array(
-            [sum(x for word, edit, x in row if edit == 0 or word not in known.harmless) for row in _hits(known.automaton, texts)],
-            float,
-        )
-        return pa.array(known.levels[_level(weights)])
+        return pa.array(known.levels[_level(_total_weights(_hits(known.automaton, texts), known.harmless))])
 
     return score(text)

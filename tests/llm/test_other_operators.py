@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from almanac.llm.decontaminate import best_match, cut_item, find_benchmark_items, without_benchmark
+from almanac.llm.decontaminate import ItemFinder, best_match, cut_item, find_benchmark_items, normalized, without_benchmark
 from almanac.llm.language_id import fit_language_model, identify_language
 from almanac.llm.line_dedup import drop_repeated_lines
 from almanac.llm.packing import pack_documents, plan_packing
@@ -25,6 +25,11 @@ from almanac.llm.wordhash import word_spans
 from tests.llm.rows import corpus, documents, with_clashing_columns
 
 
+def swapped(word: str, term: str) -> bool:
+    """Whether swapping two neighbours of `word` gives `term`."""
+    return any(word[:i] + word[i + 1] + word[i] + word[i + 2 :] == term for i in range(len(word) - 1))
+
+
 def edits(a: str, b: str, anywhere: bool = False) -> int:
     """Edit distance by the textbook table; with `anywhere`, to the nearest substring of b."""
     row = [0] * (len(b) + 1) if anywhere else list(range(len(b) + 1))
@@ -75,20 +80,23 @@ def test_languages_of_held_out_texts(spark, sf001):
 
 def test_lexicon_automaton_against_edit_distance():
     rnd = random.Random(2)
-    terms = ["idiot", "loser", "dumb", "moron", "rott*"]
-    words = [*terms[:4], "rotten", "rott", "rot", "rbtten"]
+    terms = ["idiot", "loser", "dumb", "moron", "imbécil", "rott*"]
+    words = [*terms[:5], "rotten", "rott", "rot", "rbtten", "idoit", "imbecil", "imb€cil", "imbé😀cil", "imébcil", "ìdiot"]
     for _ in range(4000):
-        word = list(rnd.choice(terms[:4]))
+        word = list(rnd.choice(terms[:5]))
         for _ in range(rnd.randint(0, 3)):
             at = rnd.randrange(len(word) + 1)
-            word[at : at + rnd.randint(0, 1)] = rnd.choice(["", *"idlosemx"])
+            word[at : at + rnd.randint(0, 1)] = rnd.choice(["", *"idlosemxéè€"])
+        if rnd.random() < 0.3:
+            at = rnd.randrange(len(word) + 1)
+            word[at : at + 2] = word[at : at + 2][::-1]
         if word:
             words.append("".join(word))
     words = [w for w in words if w]
     raw, _, starts, ends = word_spans(pa.array([" ".join(words)]), SEPARATORS)
     got = dict(zip(*(x.tolist() for x in LexiconAutomaton(terms).matches(raw, starts, ends))))
     for i, word in enumerate(words):
-        near = [e for t in terms[:4] if (e := edits(word, t)) <= (len(t) >= 5)] + [0] * word.startswith("rott")
+        near = [e for t in terms[:5] if (e := min(edits(word, t), 2 - swapped(word, t))) <= (len(t) >= 5)] + [0] * word.startswith("rott")
         assert got.get(i) == min(near, default=None), word
 
 
@@ -166,11 +174,34 @@ def test_benchmark_items(spark):
                     want.add((i, item, fewest))
     assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == want and len(want) > 20
     benchmark = spark.createDataFrame(items, "item_id long, text string")
+    long = documents(spark, [(1, " ".join(rnd.choice(words) for _ in range(200_000)) + " " + items[3][1])])
+    assert [(r.item_id, r.edits) for r in find_benchmark_items(long, benchmark.where("item_id < 90")).collect()] == [(3, 0)]
     assert without_benchmark(documents(spark, rows), benchmark).count() == len(rows) - len({i for i, _, _ in want})
     assert find_benchmark_items(documents(spark, rows), benchmark.where("false")).count() == 0
     assert "".join(p for _, p in cut_item("abcdefg", 2)) == "abcdefg" and best_match("abc", "xabdc") == (1, 3)
 
 
+def test_benchmark_items_cut_at_either_end():
+    rnd = random.Random(8)
+    for _ in range(1500):
+        alphabet = rnd.choice(["ab ", "abcdefgh "])
+        pattern = normalized("".join(rnd.choice(alphabet) for _ in range(rnd.randint(30, 70))))
+        if rnd.random() < 0.3:
+            pattern = (pattern[:12] * 5).strip()  # repeats itself
+        allowed = rnd.randint(1, 4)
+        item = list(pattern)
+        for _ in range(rnd.randint(0, 3)):
+            at = rnd.randrange(len(item))
+            item[at : at + rnd.randint(0, 1)] = rnd.choice(["", "x", "a"])
+        item = "".join(item)[rnd.choice([0, 0, 1, 2, 3, 4]) :]
+        item = item[: len(item) - rnd.choice([0, 0, 1, 2, 4])]
+        before, after = (rnd.choice(["", "", "ab", "abcab " * 5]) for _ in range(2))
+        text = before + item + after
+        found = ItemFinder([(7, pattern, allowed)]).search(text)
+        fewest = edits(pattern, text, True)
+        assert [e for _, e, _ in found] == [fewest] * (fewest <= allowed), (pattern, text)
+
+
 def test_repeated_lines(spark):
     passage = "\n".join(f"line {i} of it" for i in range(5))
     rows = [

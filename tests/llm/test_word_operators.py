@@ -106,10 +106,10 @@ def test_quality_counts(spark):
 
 def test_quality_rules_name_what_fails(spark):
     clean = "The cat of the house went to the garden and was happy with it all day long"
-    rows = [(1, clean), (2, clean.replace(" ", "## ")), (3, clean.upper().replace(" ", "!! ")), (4, None), (5, "zq " * 30)]
+    rows = [(1, clean), (2, clean.replace(" ", "## ")), (3, clean.upper().replace(" ", "!! ")), (4, None), (5, "zq " * 30), (6, "zq " * 29)]
     failed = {r.doc_id: r.failed_rules for r in judge_quality(measure_quality(documents(spark, rows))).collect()}
     assert failed[1] == []
-    assert "symbols" in failed[2] and "exclamations" in failed[3] and "stop words" in failed[5]
+    assert "symbols" in failed[2] and "exclamations" in failed[3] and "stop words" in failed[5] and "stop words" not in failed[6]
     assert judge_quality(measure_quality(documents(spark, rows)), ()).where("size(failed_rules) > 0").count() == 0
 
 
