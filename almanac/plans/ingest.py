@@ -7,6 +7,7 @@ failure simply writes the same content again.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,13 @@ PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount
 
 
 def table_tag(base_dir: str) -> str:
-    """A table-name-safe tag for an input folder, so results of different inputs never mix."""
-    return re.sub(r"[^A-Za-z0-9]+", "_", base_dir).strip("_")
+    """A table-name-safe tag for an input folder, so results of different inputs never mix.
+
+    The hash tells apart folders whose names differ in other characters only. Stored tables that grow by
+    merging keep rows that have since left the folder; use a new folder, or a new table name, to start anew.
+    """
+    path = base_dir.rstrip("/")
+    return f"{re.sub(r'[^A-Za-z0-9]+', '_', path).strip('_')}_{hashlib.sha256(path.encode()).hexdigest()[:10]}"
 
 
 def clean_names(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
