@@ -9,8 +9,10 @@ from almanac.streaming.jobs import (
     maintain_hourly_rentals,
     maintain_settlements,
     read_late_rows,
+    read_overdue_alerts,
     read_settlements,
     record_rental_events,
+    watch_overdue_rentals,
 )
 
 __all__ = [
@@ -22,6 +24,8 @@ __all__ = [
     "maintain_hourly_rentals",
     "maintain_settlements",
     "read_late_rows",
+    "read_overdue_alerts",
     "read_settlements",
     "record_rental_events",
+    "watch_overdue_rentals",
 ]

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almanac.plans.ingest import PAYMENT_COLUMNS, RENTAL_COLUMNS, merge_by_id, merge_latest
 from almanac.sources.store import TableStore
+from almanac.sources.tables import latest_per_key
 
 RENTAL_SCHEMA = T.StructType(
     [
@@ -232,3 +233,66 @@ def read_settlements(store: TableStore, table: str) -> DataFrame:
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("paid"),
     )
     return per.where(F.col("returned").isNotNull())
+
+
+def watch_overdue_rentals(
+    feed: DataFrame, inventory: DataFrame, film: DataFrame, target: StreamTarget, trigger: dict
+) -> StreamingQuery:
+    """Raise an alert for each rental kept longer than its film may be kept; read them with ``read_overdue_alerts``.
+
+    The stream's clock is the greatest last_update seen. A batch alerts for two kinds of rentals: those
+    it brings, and open ones that fell due since the clock's last reading, which need no new row. The
+    second kind is found by a filter on the due time, which skips most of the stored loans.
+
+    Each batch writes what it found to a folder of its own: alerts, and withdrawals of earlier ones whose
+    rental turns out to have come back in time. These rows depend on the merged loans, the clock before
+    the batch and earlier batches alone, so a batch repeated after a stop writes the same ones again.
+    """
+    store, clock_table = target.store, f"{target.table}_clock"
+    films = film.select("film_id", "rental_duration")
+    terms = inventory.select("inventory_id", "film_id").join(films, "film_id")
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        before = store.read(clock_table).first() if store.exists(clock_table) else None
+        if before is not None and before["batch"] >= batch_id:
+            return
+        seen = batch.agg(F.max("last_update"), F.min("rental_id"), F.max("rental_id")).first()
+        if seen[0] is None:
+            return
+        was = before["clock"] if before is not None else None
+        now = seen[0] if was is None else max(was, seen[0])
+        loans = batch.join(terms, "inventory_id", "left").select(
+            "rental_id", "customer_id", "film_id",
+            (F.col("rental_date") + F.make_dt_interval(F.col("rental_duration"))).alias("due"), "return_date", "last_update",
+        )
+        loans = merge_by_id(store, f"{target.table}_loans", loans, ["rental_id"], "last_update", loans.columns)
+
+        near = F.col("rental_id").between(seen[1], seen[2])
+        checked = loans.where(near).join(batch.select("rental_id").distinct(), "rental_id", "left_semi")
+        open_due = F.col("return_date").isNull() & (F.col("due") < F.lit(now))
+        overdue = F.coalesce(open_due | (F.col("return_date") > F.col("due")), F.lit(False))
+        alerted = F.lit(False)
+        if was is not None:
+            fell_due = loans.where(open_due & (F.col("due") >= F.lit(was)))
+            earlier = _overdue_log(store, target.table).where(near & (F.col("batch") < batch_id)).select("rental_id").distinct()
+            checked = checked.unionByName(fell_due).dropDuplicates(["rental_id"])
+            checked = checked.join(earlier.withColumn("alerted", F.lit(True)), "rental_id", "left")
+            alerted = F.coalesce("alerted", F.lit(False))
+        found = checked.where(overdue | alerted).select(
+            "rental_id", "customer_id", "film_id", "due", F.col("return_date").isNotNull().alias("returned"), overdue.alias("overdue")
+        )
+        found.write.mode("overwrite").parquet(f"{store.path(target.table)}/batch={batch_id}")
+        reading = store.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(now).alias("clock"))
+        store.replace(clock_table, reading)
+
+    return _start(feed, target, watch, "append", trigger)
+
+
+def _overdue_log(store: TableStore, table: str) -> DataFrame:
+    schema = "rental_id long, customer_id long, film_id long, due timestamp_ntz, returned boolean, overdue boolean, batch long"
+    return store.spark.read.schema(schema).parquet(store.path(table))
+
+
+def read_overdue_alerts(store: TableStore, table: str) -> DataFrame:
+    """The alerts of ``watch_overdue_rentals`` that stand: one row per rental, as its newest batch left it."""
+    return latest_per_key(_overdue_log(store, table), ["rental_id"], "batch").where("overdue").drop("overdue", "batch")
