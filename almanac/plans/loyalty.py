@@ -8,13 +8,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almanac.operators.numbering import number_keys
+from almanac.operators.ranking import top_n_per_group
 from almanac.operators.scalars import attach
+from almanac.sources.store import checkpointed
 from almanac.sources.tables import current_rentals, read_table
 
 MOST_CELLS = 20_000_000
+FILMS_PER_BLOCK = 50_000
 
 
 def customer_survival(rentals: DataFrame, quiet_days: int = 180) -> DataFrame:
@@ -130,6 +135,71 @@ def film_baskets(rentals: DataFrame, inventory: DataFrame, share: float = 0.05)
     return sets.select("film_1", "film_2", "film_3", F.col("n").alias("baskets"), support.alias("support"), (support / chance).alias("lift"))
 
 
+def recommend_films(rentals: DataFrame, inventory: DataFrame, k: int = 10, rank: int = 20, seed: int = 7) -> DataFrame:
+    """For each customer the `k` films in stock they never rented that suit them best, by falling score.
+
+    Tastes are learned from how often every customer rented each film (implicit matrix factorisation).
+    The score is the learned preference times the film's number of customers: a film few know needs a
+    clear preference. Films nobody rented yet fill up the list. Customers are scored a batch at a
+    time against blocks of FILMS_PER_BLOCK films, so neither table has to fit in a task.
+    """
+    stocked = inventory.select("inventory_id", "film_id")
+    films = checkpointed(number_keys(stocked, "film_id", "film"))
+    customers = checkpointed(number_keys(rentals.join(stocked, "inventory_id"), "customer_id", "customer"))
+    ratings = checkpointed(
+        rentals.join(stocked, "inventory_id").groupBy("customer_id", "film_id").agg(F.count("*").cast("float").alias("times"))
+        .join(customers, "customer_id").join(films, "film_id").select("customer", "film", "times")
+    )
+    if ratings.isEmpty():
+        return ratings.sparkSession.createDataFrame([], "customer_id long, position int, film_id long, score double")
+    als = ALS(userCol="customer", itemCol="film", ratingCol="times", implicitPrefs=True, rank=rank, alpha=10.0, regParam=0.1, seed=seed)
+    model = als.fit(ratings)
+    tastes = ratings.groupBy("customer").agg(F.collect_list("film").alias("owned")).join(
+        model.userFactors.select(F.col("id").alias("customer"), "features"), "customer"
+    )
+    known = ratings.groupBy("film").agg(F.count("*").alias("customers"))
+    stock = films.join(known, "film", "left").join(model.itemFactors.withColumnRenamed("id", "film"), "film", "left")
+    stock = checkpointed(stock.select("film", "film_id", "customers", "features"))
+    best = None
+    for first in range(0, stock.count(), FILMS_PER_BLOCK):
+        block = stock.where(F.col("film").between(first, first + FILMS_PER_BLOCK - 1)).orderBy("film").collect()
+        factors = np.array([row.features or [0.0] * rank for row in block])
+        reach = np.array([row.customers or 0 for row in block], float)
+        ids = np.array([row.film_id for row in block])
+        shared = stock.sparkSession.sparkContext.broadcast((factors, reach, ids))
+        part = tastes.mapInArrow(_best_of_block(shared, first, k), "customer long, film_id long, score double")
+        best = part if best is None else best.unionByName(part)
+    order = [F.desc("score"), F.col("film_id")]
+    return top_n_per_group(best, ["customer"], order, k, "position").join(customers, "customer").select(
+        "customer_id", "position", "film_id", "score"
+    )
+
+
+def _best_of_block(shared, first: int, k: int):
+    """A function that scores batches of customers against one block of films and keeps the `k` best new ones."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors, reach, ids = shared.value
+        rows = max(1, MOST_CELLS // len(ids))
+        for batch in (whole.slice(at, rows) for whole in batches for at in range(0, whole.num_rows, rows)):
+            owned, features = batch.column("owned"), batch.column("features")
+            customer = np.repeat(np.arange(len(owned)), owned.value_lengths().to_numpy())
+            film = owned.flatten().to_numpy() - first
+            here = (film >= 0) & (film < len(ids))
+            likes = features.flatten().to_numpy().reshape(len(features), -1) @ factors.T
+            scores = (np.maximum(likes, 0) + 1e-6) * reach
+            scores[customer[here], film[here]] = -1
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            scores = np.take_along_axis(scores, top, 1)
+            row, column = np.nonzero(scores >= 0)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("customer").take(pa.array(row)), pa.array(ids[top[row, column]]), pa.array(scores[row, column])],
+                ["customer", "film_id", "score"],
+            )
+
+    return score
+
+
 # ---------------------------------------------------------------- runners on a table folder
 
 
@@ -139,3 +209,7 @@ def customer_survival_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def film_baskets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return film_baskets(current_rentals(read_table(spark, base_dir, "rental")), read_table(spark, base_dir, "inventory"))
+
+
+def film_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend_films(current_rentals(read_table(spark, base_dir, "rental")), read_table(spark, base_dir, "inventory"))
