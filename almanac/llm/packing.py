@@ -12,6 +12,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -149,23 +150,36 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
         left[length] -= sequences * each
 
     lengths = sorted(left)
-    for length in reversed(lengths):  # dominance: sets that fill a sequence best whatever the others do
-        n, room = left[length], capacity - length
-        if n <= 0:
-            continue
-        small = next((x for x in lengths if left[x] > (x == length)), None)
-        if room == 0 or small is None or small > room:
-            put(length, n, 1, bins, 0)  # nothing fits beside them
-            bins += n
-            continue
-        if room != length and left.get(room, 0):  # two that fill a sequence exactly
-            both = min(n, left[room])
-            put(length, both, 1, bins, 0)
-            put(room, both, 1, bins, length)
-            bins += both
-        elif room == length and n > 1:
-            put(length, n // 2, 2, bins, 0)
-            bins += n // 2
+    def partner(length: int) -> int | None:
+        """What is best beside a piece of this length whatever the others do: 0 for nothing, None if unknown."""
+        room = capacity - length
+        count = lambda x: left.get(x, 0) - (x == length)
+        smallest = list(islice((x for x in lengths for _ in range(min(2, count(x)))), 2))
+        if not smallest or smallest[0] > room:
+            return 0
+        if count(room) > 0:  # fills the sequence
+            return room
+        if len(smallest) == 1 or sum(smallest) > room:  # no two fit, so the largest single one is best
+            return next(x for x in reversed(lengths) if x <= room and count(x) > 0)
+        return None
+
+    fixed = True
+    while fixed:  # what is fixed may settle further pieces
+        fixed = False
+        for length in reversed(lengths):
+            while left[length] > 0 and (beside := partner(length)) is not None:
+                n = left[length]
+                if beside == 0:
+                    put(length, n, 1, bins, 0)
+                elif beside == length:
+                    n = n // 2
+                    put(length, n, 2, bins, 0)
+                else:
+                    n = min(n, left[beside])
+                    put(length, n, 1, bins, 0)
+                    put(beside, n, 1, bins, length)
+                bins += n
+                fixed = True
 
     free: dict[int, list[tuple[int, int]]] = defaultdict(list)  # room left: runs (first bin, bins)
     rooms: list[int] = []

@@ -135,6 +135,37 @@ def test_packing_plans_place_every_piece_once():
         assert len(sequences) <= 1.5 * least + 1
 
 
+def fewest_sequences(pieces: tuple[int, ...], room: int) -> int:
+    """The least number of sequences, by trying every place for every piece."""
+    best = len(pieces)
+
+    def place(number: int, loads: tuple[int, ...]) -> None:
+        nonlocal best
+        if len(loads) >= best:
+            return
+        if number == len(pieces):
+            best = len(loads)
+            return
+        for i, load in enumerate(loads):
+            if load + pieces[number] <= room:
+                place(number + 1, (*loads[:i], load + pieces[number], *loads[i + 1 :]))
+        place(number + 1, (*loads, pieces[number]))
+
+    place(0, ())
+    return best
+
+
+def test_packing_is_optimal_where_dominance_settles_all_pieces():
+    rnd = random.Random(6)
+    for _ in range(400):
+        room = 30
+        large = [rnd.randint(11, 30) for _ in range(rnd.randint(1, 8))]  # no three fit together
+        small = [rnd.randint(1, 10)] * rnd.randint(0, 1)
+        plan = plan_packing({n: (large + small).count(n) for n in large + small}, room)
+        sequences = {first + i for _, _, bins, _, first, _ in plan for i in range(bins)}
+        assert len(sequences) == fewest_sequences(tuple(sorted(large + small, reverse=True)), room), (large, small)
+
+
 def test_packed_documents(spark):
     rows = corpus(8) + [(900, "it's <|endoftext|> O'Neil 12% don't"), (901, "ΣΑΣ Σ\u0301 ﬁ İ e\u0301"), (902, "word\u00a0joined\u2003here")]
     got = pack_documents(with_clashing_columns(documents(spark, rows)), tokenizer_file(), 100).collect()
