@@ -147,12 +147,12 @@ def platform_lifecycle(df: DataFrame) -> DataFrame:
 
 
 def publisher_yearly_share(df: DataFrame) -> DataFrame:
-    """Each publisher's share of the year's units and its rank in the year."""
+    """Each publisher's share of the year's units and its rank in the year; a year without units has no shares."""
     rows = df.where(F.col("year").isNotNull() & F.col("publisher").isNotNull())
     per = rows.groupBy("year", "publisher").agg(_units().alias("_u"))
     year_units = F.sum("_u").over(Window.partitionBy("year")).cast("double")
     units = F.col("_u").cast("double")
-    per = per.select("year", "publisher", units.alias("units"), (units * 100.0 / year_units).alias("share_pct"), "_u")
+    per = per.select("year", "publisher", units.alias("units"), safe_ratio(units * 100.0, year_units).alias("share_pct"), "_u")
     return rank_within(per, ["year"], [F.col("_u").desc()], "rank_in_year").drop("_u")
 
 

@@ -245,7 +245,7 @@ def yearly_diversity(df: DataFrame, top: int = 10) -> DataFrame:
         "gender",
         "distinct_names",
         "births",
-        (F.col("_top").cast("double") * 100.0 / F.col("births").cast("double")).alias("top10_share"),
+        safe_ratio(F.col("_top").cast("double") * 100.0, "births").alias("top10_share"),
     )
 
 
