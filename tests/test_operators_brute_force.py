@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -275,3 +276,10 @@ def test_rfm_features_match_sql_and_every_customer_gets_one_segment(spark, sf000
         F.count(F.lit(1)), F.count_distinct("customer_id"), F.count_if((F.col("segment") < 0) | (F.col("segment") > 3))
     ).first()
     assert n == ids == len(want) and out_of_range == 0
+
+
+def test_churn_scores_after_a_job_was_observed(spark, sf0001):
+    """A session that has observed a job can't send Spark ML's fitted models to tasks; the scores don't need to."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3} and models.churn_scores_job(spark, sf0001).count() > 0
