@@ -1,17 +1,21 @@
 """Group documents whose sets of word n-grams overlap, with an exact Jaccard threshold.
 
 Two sets can only reach the threshold if the first elements of both, in one common order, share an
-element. These prefixes form an index: a list of sets for each element. Elements that a count-min
-sketch of the corpus finds in one document only come first in the order and need no list, so
-unrelated texts leave the index at once.
+element. These prefixes form an index: a list of sets for each element. The order follows a count-min
+sketch of the corpus. Elements found in one document only come first and need no list, so unrelated
+texts leave the index at once. Common ones come last, so boilerplate hardly gets into a prefix.
 
 Relations between sets save most comparisons within a list:
 
 - Equal sets are one entry and share every answer.
 - Each list is cut into blocks of similar size. All entries of a block are compared with its first
   one; entries that link to it have the same group and are not compared with each other.
-- Only entries whose groups still differ are paired, and only where sizes and positions in the
-  lists leave room for enough common elements. Other blocks are skipped.
+- Groups that still meet in a list are compared by one set each, and only where sizes and positions
+  leave room for enough common elements. Other blocks are skipped.
+- The answers of all other sets follow from that one: two sets share at most what those of their
+  groups share, and what each has beyond its group's. Only pairs that this leaves open are compared.
+
+Lists that stay long are cut into squares of LIST x LIST entries, which different tasks compare.
 
 Sets carry the parities of their elements in 256 hashed cells, and once more in 2048 cells.
 Every cell in which two sets differ takes an element that only one of them has. That rules out
@@ -33,6 +37,9 @@ from almanac.llm.wordhash import filled, hash_words, mix, owners, rolling, text_
 from almanac.sources.store import checkpointed
 
 
+LIST = 2000
+
+
 def _packed(elements: np.ndarray) -> bytes:
     """Six of the eight bytes of each hash: enough to tell the elements of two sets apart."""
     return elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
@@ -84,7 +91,7 @@ def group_similar(
     context = docs.sparkSession.sparkContext
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketch = context.broadcast(sketch_repeats(rows.select("text"), lambda texts: _sets(texts, width)[0], sketch_bits, 1))
+    sketch = context.broadcast(sketch_repeats(rows.select("text"), lambda texts: _sets(texts, width)[0], sketch_bits, 1, True))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sizes for all rows; for rows with a repeated element in their prefix also the set."""
@@ -92,15 +99,16 @@ def group_similar(
             texts = filled(batch.column(1))
             for a, b in text_blocks(texts):
                 keys, of = _sets(texts.slice(a, b - a), width)
-                repeated = sketch.value.repeated(keys)
+                ranks = sketch.value.ranks(keys)
+                by_rank = keys[np.lexsort((keys, ranks, of))]
                 bounds = np.searchsorted(of, np.arange(b - a + 1))
                 names, sets, heads, places, parities, wide = [], [], [], [], [], []
                 for low, high in zip(bounds, bounds[1:]):
                     size = high - low
                     prefix = size - (percent * size + 99) // 100 + 1 if size else 0
-                    alone = size - int(repeated[low:high].sum())
+                    alone = size - np.count_nonzero(ranks[low:high])
                     own = keys[low:high]
-                    shared = own[repeated[low:high]][: max(0, prefix - alone)]
+                    shared = by_rank[low + alone : low + max(alone, prefix)]
                     heads.append(shared.view(np.int64) if len(shared) else None)
                     places.append(np.arange(alone, alone + len(shared), dtype=np.int32) if len(shared) else None)
                     sets.append(_packed(own) if len(shared) else None)
@@ -133,16 +141,9 @@ def group_similar(
     )
 
 
-def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether the parities of entries `a` and `b` leave room for enough common elements."""
-    differ = sum(F.bit_count(F.col(f"{a}.parities")[k].bitwiseXOR(F.col(f"{b}.parities")[k])) for k in range(4))
-    total = F.col(f"{a}.n") + F.col(f"{b}.n")
-    return (100 + percent) * (total - differ) >= 2 * percent * total
-
-
 def _groups(listed: DataFrame, percent: int) -> DataFrame:
     """(node, component) for every node that links join to a smaller one."""
-    block = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int").alias("block")
+    block = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9).cast("int").alias("block")
     heads = listed.select("node", "n", "heads", "places").dropDuplicates(["node"])  # equal sets are one
     entries = heads.select("node", "n", block, F.explode(F.arrays_zip("heads", "places")).alias("e"))
     entries = entries.select("node", "n", "block", F.col("e.heads").alias("element"), F.col("e.places").alias("place"))
@@ -156,38 +157,98 @@ def _groups(listed: DataFrame, percent: int) -> DataFrame:
     leaders = entries.groupBy("element", "block").agg(leader, F.count("*").alias("entries")).where("entries > 1")
     near = entries.join(leaders.select("element", "block", F.col("leader.node").alias("other")), ["element", "block"])
     pairs = near.where("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-    groups = connected_components(_verified(pairs.distinct(), sets, percent))
+    groups = connected_components(_linked(_common(pairs.distinct(), sets, percent), percent))
 
     grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     mixed = grouped.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    grouped = grouped.join(mixed.select("element"), "element", "left_semi").join(sets.select("node", "parities"), "node")
-    x = grouped.withColumn("up", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("block", F.col("block") + F.col("up")).alias("x")
-    y = grouped.alias("y")
-    room = 1 + F.least(F.col("x.n") - F.col("x.place") - 1, F.col("y.n") - F.col("y.place") - 1)
-    fits = (
-        (F.col("x.element") == F.col("y.element")) & (F.col("x.block") == F.col("y.block"))
-        & ((F.col("x.up") == 1) | (F.col("x.node") < F.col("y.node"))) & (F.col("x.group") != F.col("y.group"))
-        & _close(F.col("x.n"), F.col("y.n"), room, percent) & _possible("x", "y", percent)
-    )
-    more = x.join(y, fits).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()  # each pair once
-    more = checkpointed(_verified(more, sets, percent))
-    return groups if more.isEmpty() else connected_components(groups.toDF("a", "b").union(more))
+    grouped = checkpointed(grouped.join(mixed.select("element"), "element", "left_semi"))
+    members = _members(grouped, sets, percent)
+    met = checkpointed(_meeting_groups(grouped, members, sets, percent))
+    links = _linked(met, percent).union(_open_links(grouped, members, met, sets, percent))
+    links = checkpointed(links)
+    return groups if links.isEmpty() else connected_components(groups.toDF("a", "b").union(links))
+
 
+def _members(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, n, group, own): `own` elements of each set are not in the set that its group is named by."""
+    nodes = grouped.select("node", "n", "group").distinct()
+    others = nodes.where("node != group").select(F.col("node").alias("a"), F.col("group").alias("b"), F.lit(0).alias("need"))
+    common = _common(others, sets, percent).select(F.col("a").alias("node"), "common")
+    own = F.when(F.col("node") == F.col("group"), 0).otherwise(F.col("n") - F.col("common")).alias("own")
+    return checkpointed(nodes.join(common, "node", "left").select("node", "n", "group", own))
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
 
+def _meeting_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, need, a_n, b_n, common) for groups that share a list and may have a link between them.
+
+    `need` is 100 + percent times what the sets that name the groups must share for any link at all.
+    """
+    classes = members.groupBy("group").agg(F.min("n").alias("least"), F.max("own").alias("own"))
+    classes = classes.join(sets.select(F.col("node").alias("group"), "n", "parities"), "group")
+    lists = grouped.groupBy("element", "block", "group").agg(F.max(F.col("n") - F.col("place")).alias("rest"))
+    long = lists.groupBy("element").agg(F.ceil(F.count("*") / LIST).alias("cuts")).where("cuts > 1")
+    lists = lists.join(long, "element", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1))).join(classes, "group")
+    cut, cuts = F.expr("pmod(xxhash64(group), cuts)"), F.explode(F.expr("sequence(0, cuts - 1)"))
+    x = lists.withColumn("row", cut).withColumn("column", cuts).withColumn("up", F.explode(F.array(F.lit(0), F.lit(1))))
+    x = x.withColumn("block", F.col("block") + F.col("up")).alias("x")
+    y = lists.withColumn("column", cut).withColumn("row", cuts).alias("y")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("element", "block", "row", "column")]
+    needed = percent * (F.col("x.least") + F.col("y.least"))
+    need = needed - (100 + percent) * (F.col("x.own") + F.col("y.own"))
+    differ = sum(F.bit_count(F.col("x.parities")[k].bitwiseXOR(F.col("y.parities")[k])) for k in range(4))
+    fits = (
+        (F.col("x.group") != F.col("y.group")) & ((F.col("up") == 1) | (F.col("x.group") < F.col("y.group")))
+        & ((100 + percent) * F.least("x.rest", "y.rest") >= needed)
+        & ((100 + percent) * (F.col("x.n") + F.col("y.n") - differ) >= 2 * need)
+    )
+    for condition in same:
+        fits = condition & fits
+    pairs = x.join(y, fits).select(F.least("x.group", "y.group").alias("a"), F.greatest("x.group", "y.group").alias("b"), need.alias("need"))
+    return _common(pairs.distinct(), sets, percent)
+
+
+def _open_links(grouped: DataFrame, members: DataFrame, met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of two groups whose naming sets don't link but share enough to leave it open."""
+    enough = (100 + percent) * F.col("common")
+    undecided = met.where((enough >= F.col("need")) & (enough < percent * (F.col("a_n") + F.col("b_n")))).select("a", "b", "common")
+    entries = grouped.select("node", "element", "place").join(members, "node")
+    cuts = entries.groupBy("element", "group").agg(F.ceil(F.count("*") / LIST).alias("cuts"))
+    lists = undecided.join(cuts.toDF("element", "a", "rows"), "a").join(cuts.toDF("element", "b", "columns"), ["element", "b"])
+    x = lists.join(entries.withColumnRenamed("group", "a"), ["element", "a"]).withColumn("row", F.expr("pmod(xxhash64(node), rows)"))
+    x = x.withColumn("column", F.explode(F.expr("sequence(0, columns - 1)"))).alias("x")
+    y = lists.join(entries.withColumnRenamed("group", "b"), ["element", "b"]).withColumn("column", F.expr("pmod(xxhash64(node), columns)"))
+    y = y.withColumn("row", F.explode(F.expr("sequence(0, rows - 1)"))).alias("y")
+    room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"), F.col("x.common") + F.col("x.own") + F.col("y.own"))
+    fits = _close(F.col("x.n"), F.col("y.n"), room, percent)
+    for name in ("element", "a", "b", "row", "column"):
+        fits = (F.col(f"x.{name}") == F.col(f"y.{name}")) & fits
+    pairs = x.join(y, fits).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    return _linked(_common(pairs, sets, percent), percent)
+
+
+def _linked(pairs: DataFrame, percent: int) -> DataFrame:
+    return pairs.where(_close(F.col("a_n"), F.col("b_n"), F.col("common"), percent)).select("a", "b")
+
+
+def _common(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, need) with both sizes and the number of common elements.
+
+    Pairs whose parities show that 100 + percent times that number stays under `need` are left out.
+    Without that column, it is what a link takes.
+    """
     light = sets.select("node", "n", "wide")
     both = pairs.join(light.toDF("a", "a_n", "a_wide"), "a").join(light.toDF("b", "b_n", "b_wide"), "b")
+    total = F.col("a_n") + F.col("b_n")
+    if "need" not in pairs.columns:
+        both = both.withColumn("need", percent * total)
     cells = F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(cells, F.lit(0), lambda x, y: x + y)
-    total = F.col("a_n") + F.col("b_n")
-    likely = both.where((100 + percent) * (total - differ) >= 2 * percent * total).select("a", "b", "a_n", "b_n")
+    likely = both.where((100 + percent) * (total - differ) >= 2 * F.col("need")).select("a", "b", "need", "a_n", "b_n")
 
     @F.arrow_udf("long")
     def common(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([len(np.intersect1d(_unpacked(a), _unpacked(b), True)) for a, b in zip(left, right)], pa.int64())
 
     full = sets.select("node", "elements")
-    both = likely.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b").withColumn("common", common("a_set", "b_set"))
-    return both.where(_close(F.col("a_n"), F.col("b_n"), F.col("common"), percent)).select("a", "b")
+    both = likely.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
+    return both.select("a", "b", "need", "a_n", "b_n", common("a_set", "b_set").alias("common"))

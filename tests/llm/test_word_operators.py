@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from almanac.llm import jaccard_join
 from almanac.llm.jaccard_join import group_similar
 from almanac.llm.license_scan import PHRASES, label_licenses
 from almanac.llm.quality_rules import judge_quality, measure_quality
+from almanac.llm.sketch import sketch_repeats
 from almanac.llm.substring_dedup import remove_repeated_passages
+from almanac.llm.wordhash import hash_words
 from tests.llm.rows import corpus, documents, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,6 +94,31 @@ def test_chain_of_similar_texts(spark):
     assert len({c for i, (_, c) in got.items() if i < 100}) == 1
 
 
+def test_similar_groups_in_long_lists(spark, monkeypatch):
+    """Two families around the threshold, and a passage that half of all texts share, with lists cut into small squares."""
+    monkeypatch.setattr(jaccard_join, "LIST", 3)
+    rnd = random.Random(4)
+    base = [f"w{i}" for i in range(80)]
+    other = [*base[:75], *(f"x{i}" for i in range(8))]
+    rows = []
+    for k in range(60):
+        words = list(rnd.choice((base, other)))
+        for _ in range(rnd.randint(0, 2)):
+            words[rnd.randrange(len(words))] = f"new{rnd.randrange(40)}"
+        rows.append((k, " ".join(words)))
+    rows += [(100 + k, " ".join([f"own{k}-{i}" for i in range(rnd.randint(0, 9))] + base[:20])) for k in range(60)]
+    for width, percent in ((3, 90), (3, 80), (1, 90)):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_similar(documents(spark, rows), width, percent, 16).collect()}
+        assert got == grouped(rows, width, percent)
+
+
+def test_sketch_ranks_keys_by_how_common_they_are(spark):
+    rows = [(k, " ".join(["all"] + ["many"] * (k < 40) + ["pair"] * (k < 2) + [f"own{k}"])) for k in range(600)]
+    keys_of = lambda texts: np.concatenate([np.unique(hash_words(texts.slice(i, 1), True)[0]) for i in range(len(texts))])
+    sketch = sketch_repeats(documents(spark, rows, 20).select("text"), keys_of, 20, 1, True)
+    assert sketch.ranks(hash_words(pa.array(["own7 pair many all"]), True)[0]).tolist() == [0, 1, 2, 3]
+
+
 def test_quality_counts(spark):
     rows = corpus(7) + [(900, "a b c d e f a b c d e f a b c d e"), (901, "# * $ % & | < > !"), (902, "x\n\nx\n x\nx")]
     got = {r.doc_id: r for r in measure_quality(with_clashing_columns(documents(spark, rows))).collect()}
