@@ -164,11 +164,27 @@ def _groups(listed: DataFrame, percent: int) -> DataFrame:
     grouped = checkpointed(grouped.join(mixed.select("element"), "element", "left_semi"))
     members = _members(grouped, sets, percent)
     met = checkpointed(_meeting_groups(grouped, members, sets, percent))
-    links = _linked(met, percent).union(_open_links(grouped, members, met, sets, percent))
-    links = checkpointed(links)
+    groups = _joined(groups, _linked(met, percent))
+    undecided = checkpointed(_undecided(groups, members, met, percent))
+    if undecided.isEmpty():
+        return groups
+    return _joined(groups, checkpointed(_open_links(grouped, members, undecided, sets, percent)))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     return groups if links.isEmpty() else connected_components(groups.toDF("a", "b").union(links))
 
 
+def _undecided(groups: DataFrame, members: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups that are still apart although sets other than those that name them may link."""
+    enough = (100 + percent) * F.col("common")
+    pairs = met.where((enough >= F.col("need")) & (enough < percent * (F.col("a_n") + F.col("b_n")))).select("a", "b", "common")
+    pairs = pairs.join(groups.toDF("a", "a_whole"), "a", "left").join(groups.toDF("b", "b_whole"), "b", "left")
+    pairs = pairs.where(F.coalesce("a_whole", "a") != F.coalesce("b_whole", "b")).select("a", "b", "common")
+    classes = members.groupBy("group").agg(F.min("n"), F.max("own"))
+    return pairs.join(classes.toDF("a", "a_least", "a_own"), "a").join(classes.toDF("b", "b_least", "b_own"), "b")
+
+
 def _members(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, n, group, own): `own` elements of each set are not in the set that its group is named by."""
     nodes = grouped.select("node", "n", "group").distinct()
@@ -207,16 +223,15 @@ def _meeting_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, per
     return _common(pairs.distinct(), sets, percent)
 
 
-def _open_links(grouped: DataFrame, members: DataFrame, met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of two groups whose naming sets don't link but share enough to leave it open."""
-    enough = (100 + percent) * F.col("common")
-    undecided = met.where((enough >= F.col("need")) & (enough < percent * (F.col("a_n") + F.col("b_n")))).select("a", "b", "common")
+def _open_links(grouped: DataFrame, members: DataFrame, undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of undecided groups. Sets too close to the one that names their group can't have any."""
     entries = grouped.select("node", "element", "place").join(members, "node")
     cuts = entries.groupBy("element", "group").agg(F.ceil(F.count("*") / LIST).alias("cuts"))
     lists = undecided.join(cuts.toDF("element", "a", "rows"), "a").join(cuts.toDF("element", "b", "columns"), ["element", "b"])
-    x = lists.join(entries.withColumnRenamed("group", "a"), ["element", "a"]).withColumn("row", F.expr("pmod(xxhash64(node), rows)"))
+    far = lambda other: _close(F.col("n"), F.col(f"{other}_least"), F.col("common") + F.col("own") + F.col(f"{other}_own"), percent)
+    x = lists.join(entries.withColumnRenamed("group", "a"), ["element", "a"]).where(far("b")).withColumn("row", F.expr("pmod(xxhash64(node), rows)"))
     x = x.withColumn("column", F.explode(F.expr("sequence(0, columns - 1)"))).alias("x")
-    y = lists.join(entries.withColumnRenamed("group", "b"), ["element", "b"]).withColumn("column", F.expr("pmod(xxhash64(node), columns)"))
+    y = lists.join(entries.withColumnRenamed("group", "b"), ["element", "b"]).where(far("a")).withColumn("column", F.expr("pmod(xxhash64(node), columns)"))
     y = y.withColumn("row", F.explode(F.expr("sequence(0, rows - 1)"))).alias("y")
     room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"), F.col("x.common") + F.col("x.own") + F.col("y.own"))
     fits = _close(F.col("x.n"), F.col("y.n"), room, percent)
