@@ -176,13 +176,15 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _undecided(groups: DataFrame, members: DataFrame, met: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups that are still apart although sets other than those that name them may link."""
+    """(many, few, common): groups still apart although sets other than those that name them may link, the larger first."""
     enough = (100 + percent) * F.col("common")
     pairs = met.where((enough >= F.col("need")) & (enough < percent * (F.col("a_n") + F.col("b_n")))).select("a", "b", "common")
     pairs = pairs.join(groups.toDF("a", "a_whole"), "a", "left").join(groups.toDF("b", "b_whole"), "b", "left")
     pairs = pairs.where(F.coalesce("a_whole", "a") != F.coalesce("b_whole", "b")).select("a", "b", "common")
-    classes = members.groupBy("group").agg(F.min("n"), F.max("own"))
-    return pairs.join(classes.toDF("a", "a_least", "a_own"), "a").join(classes.toDF("b", "b_least", "b_own"), "b")
+    classes = members.groupBy("group").agg(F.count("*"))
+    pairs = pairs.join(classes.toDF("a", "a_sets"), "a").join(classes.toDF("b", "b_sets"), "b")
+    larger = F.col("a_sets") >= F.col("b_sets")
+    return pairs.select(F.when(larger, F.col("a")).otherwise(F.col("b")).alias("many"), F.when(larger, F.col("b")).otherwise(F.col("a")).alias("few"), "common")
 
 
 def _members(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,11 +213,10 @@ def _meeting_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, per
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("element", "block", "row", "column")]
     needed = percent * (F.col("x.least") + F.col("y.least"))
     need = needed - (100 + percent) * (F.col("x.own") + F.col("y.own"))
-    differ = sum(F.bit_count(F.col("x.parities")[k].bitwiseXOR(F.col("y.parities")[k])) for k in range(4))
     fits = (
         (F.col("x.group") != F.col("y.group")) & ((F.col("up") == 1) | (F.col("x.group") < F.col("y.group")))
         & ((100 + percent) * F.least("x.rest", "y.rest") >= needed)
-        & ((100 + percent) * (F.col("x.n") + F.col("y.n") - differ) >= 2 * need)
+        & ((100 + percent) * (F.col("x.n") + F.col("y.n") - _differ("x", "y")) >= 2 * need)
     )
     for condition in same:
         fits = condition & fits
@@ -224,23 +225,27 @@ def _meeting_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, per
 
 
 def _open_links(grouped: DataFrame, members: DataFrame, undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of undecided groups. Sets too close to the one that names their group can't have any."""
-    entries = grouped.select("node", "element", "place").join(members, "node")
-    cuts = entries.groupBy("element", "group").agg(F.ceil(F.count("*") / LIST).alias("cuts"))
-    lists = undecided.join(cuts.toDF("element", "a", "rows"), "a").join(cuts.toDF("element", "b", "columns"), ["element", "b"])
-    far = lambda other: _close(F.col("n"), F.col(f"{other}_least"), F.col("common") + F.col("own") + F.col(f"{other}_own"), percent)
-    x = lists.join(entries.withColumnRenamed("group", "a"), ["element", "a"]).where(far("b")).withColumn("row", F.expr("pmod(xxhash64(node), rows)"))
-    x = x.withColumn("column", F.explode(F.expr("sequence(0, columns - 1)"))).alias("x")
-    y = lists.join(entries.withColumnRenamed("group", "b"), ["element", "b"]).where(far("a")).withColumn("column", F.expr("pmod(xxhash64(node), columns)"))
-    y = y.withColumn("row", F.explode(F.expr("sequence(0, rows - 1)"))).alias("y")
-    room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"), F.col("x.common") + F.col("x.own") + F.col("y.own"))
+    """Links between sets of undecided groups. Only entries of the smaller group are copied, once for each part of a long list."""
+    entries = grouped.select("node", "element", "place").join(members, "node").join(sets.select("node", "parities"), "node")
+    large = entries.withColumnRenamed("group", "many").join(undecided.select("many").distinct(), "many", "left_semi")
+    lists = large.groupBy("element", "many").agg(F.ceil(F.count("*") / LIST).alias("cuts"))
+    x = large.join(lists, ["element", "many"]).withColumn("row", F.expr("pmod(xxhash64(node), cuts)")).alias("x")
+    y = undecided.join(entries.withColumnRenamed("group", "few"), "few").join(lists, ["element", "many"])
+    y = y.withColumn("row", F.explode(F.expr("sequence(0, cuts - 1)"))).alias("y")
+    room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"), F.col("y.common") + F.col("x.own") + F.col("y.own"))
     fits = _close(F.col("x.n"), F.col("y.n"), room, percent)
-    for name in ("element", "a", "b", "row", "column"):
+    fits &= (100 + percent) * (F.col("x.n") + F.col("y.n") - _differ("x", "y")) >= 2 * percent * (F.col("x.n") + F.col("y.n"))
+    for name in ("element", "many", "row"):
         fits = (F.col(f"x.{name}") == F.col(f"y.{name}")) & fits
     pairs = x.join(y, fits).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     return _linked(_common(pairs, sets, percent), percent)
 
 
+def _differ(a: str, b: str) -> Column:
+    """The least number of elements that only one of two sets has, by their parities."""
+    return sum(F.bit_count(F.col(f"{a}.parities")[k].bitwiseXOR(F.col(f"{b}.parities")[k])) for k in range(4))
+
+
 def _linked(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_close(F.col("a_n"), F.col("b_n"), F.col("common"), percent)).select("a", "b")
 
