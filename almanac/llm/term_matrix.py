@@ -107,7 +107,7 @@ def term_matrix(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame,
                 shard += 1
 
     cells = f"rows array<struct<{fields}>>, starts array<int>, terms array<{{}}>, counts array<int>"
-    shards = written(kept.mapInArrow(count_blocks, f"shard long, {cells.format('int')}, n_words long, words string"))
+    shards = written(kept.mapInArrow(count_blocks, f"shard long, {cells.format('int')}, n_words long, words string"), rows_at_once=1)
     n_words = shards.agg(F.sum("n_words")).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_words // WORDS_PER_PART)
     dealt = _dealt(shards, parts).groupBy("part")

@@ -43,14 +43,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, rows_at_once: int | None = None) -> DataFrame:
     """``df``, computed once, written as Parquet to a new shared folder and read from there.
 
     Like `checkpointed`, it cuts the lineage. Columns are encoded and compressed, and later steps read
-    only those they use, so it suits large intermediate tables.
+    only those they use, so it suits large intermediate tables. Writers and readers hold thousands of rows
+    in memory; where a row takes megabytes, ``rows_at_once`` bounds their number.
     """
     path = f"{storage_root(df.sparkSession)}/written-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,16 +8,21 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import permutations
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from almanac.llm import term_matrix as matrix_module
 from almanac.llm.filter_audit import audit_orders, failed_filters
 from almanac.llm.queries import document_shards_job, vector_codes_job
 from almanac.llm.shards import cut_into_shards, write_shards
 from almanac.llm.term_matrix import row_totals, term_matrix
 from almanac.llm.vector_codes import Codebook, component_bound, compress_vectors
+from almanac.sources.store import written
 from tests.llm.rows import SCHEMA, corpus, documents, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -219,3 +224,14 @@ def test_registered_vector_codes(spark, sf0001):
     assert {r.vec_id: tuple(r)[1:] for r in got} == {
         i: (bytes(codes).hex(), error, totals[labels[i]], digest) for i, (codes, error) in want.items()
     }
+
+
+def test_large_rows_of_the_matrix_are_read_one_by_one(spark, monkeypatch):
+    """A shard takes megabytes, and a reader decodes a whole Parquet row group at once."""
+    monkeypatch.setattr(matrix_module, "SHARD_BYTES", 10)
+    stored = []
+    monkeypatch.setattr(matrix_module, "written", lambda *a, **k: stored.append(written(*a, **k)) or stored[-1])
+    docs = spark.createDataFrame([(i, "some made up words") for i in range(6)], "doc_id long, text string").coalesce(1)
+    assert row_totals(matrix_module.term_matrix(docs)[0]).where("n_words = 4").count() == 6
+    files = [pq.ParquetFile(url2pathname(urlparse(f).path)) for f in stored[0].inputFiles()]
+    assert [f.metadata.row_group(g).num_rows for f in files for g in range(f.num_row_groups)] == [1] * 6
