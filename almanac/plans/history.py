@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.plans.ingest import IDS_PER_PART, RENTAL_COLUMNS, table_tag
+from almanac.plans.ingest import IDS_PER_PART, RENTAL_COLUMNS, id_ranges, table_tag
 from almanac.sources.store import TableStore, storage_root
 from almanac.sources.tables import read_table
 
@@ -33,8 +33,8 @@ def extend_rental_history(store: TableStore, table: str, batch: DataFrame, ids_p
     the same history, and a batch added twice changes nothing.
     """
     rows = batch.select(*RENTAL_COLUMNS).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-    part = F.coalesce(F.floor(F.col("rental_id") / ids_per_part), F.lit(0))
-    store.update(table, rows, part, lambda all_rows: as_periods(all_rows, ["rental_id"], "last_update"))
+    ranges = id_ranges("rental_id", ids_per_part)
+    store.update(table, rows, *ranges, lambda all_rows: as_periods(all_rows, ["_chunk", "rental_id"], "last_update"))
     return store.read(table)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.expressions import undo_double_decoding, year_month
@@ -18,6 +18,7 @@ from almanac.sources.store import TableStore, storage_root
 from almanac.sources.tables import GAMES_SCHEMA, NAMES_SCHEMA, latest_per_key, read_table
 
 IDS_PER_PART = 10_000_000  # ids in one range of a stored table; must not change for a table once stored
+CHUNKS_PER_PART = 100  # pieces of a range that different tasks can write
 
 RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date", "last_update"]
@@ -86,6 +87,11 @@ def merge_latest(
     return store.read(table)
 
 
+def id_ranges(key: str, ids_per_part: int) -> tuple[Column, Column]:
+    """The part of a stored table that an id belongs to, and its chunk of that part."""
+    return F.coalesce(F.floor(F.col(key) / ids_per_part), F.lit(0)), F.floor(F.col(key) * CHUNKS_PER_PART / ids_per_part)
+
+
 def merge_by_id(
     store: TableStore,
     table: str,
@@ -100,8 +106,7 @@ def merge_by_id(
     The table is stored in ranges of that id. New rows mostly bring recent ids, so a batch rewrites
     a few ranges, however large the table has become.
     """
-    part = F.coalesce(F.floor(F.col(keys[0]) / ids_per_part), F.lit(0))
-    store.update(table, batch.select(*columns), part, lambda rows: latest_per_key(rows, keys, version))
+    store.update(table, batch.select(*columns), *id_ranges(keys[0], ids_per_part), lambda rows: latest_per_key(rows, ["_chunk", *keys], version))
     return store.read(table)
 
 

@@ -107,23 +107,23 @@ class TableStore:
         self._publish(name, version, df.schema, {"all": f"v={version}"})
         return version
 
-    def update(self, name: str, rows: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]) -> int:
+    def update(self, name: str, rows: DataFrame, part: Column, chunk: Column, combine: Callable[[DataFrame], DataFrame]) -> int:
         """Combine ``rows`` with the stored rows of the same parts; all other parts stay as they are.
 
-        ``part`` gives the whole number of a row's part. ``combine`` takes old and new rows together
-        and returns the part's new rows, with the same columns. It must not move rows between parts,
-        and a table must always be updated with the same ``part``. The driver holds one folder name
-        for each part of the table.
+        ``part`` gives the whole number of a row's part, and ``chunk`` divides parts into pieces that
+        different tasks write. ``combine`` takes old and new rows together and returns the part's new rows,
+        with the same columns. It must not move rows between parts, and a table must always be updated with
+        the same ``part``. Rows come to ``combine`` dealt by their ``_chunk``: if it groups by that column
+        too, they are shuffled only once. The driver holds one folder name for each part of the table.
         """
         current = self.version(name)
         version = 0 if current is None else current + 1
         parts = {} if current is None else self._record(name, current)["parts"]
         touched = [str(r[0]) for r in rows.select(part.cast("long")).distinct().collect()]
         stored = self._rows(name, rows.schema, [parts[p] for p in touched if p in parts])
-        merged = combine(stored.unionByName(rows)).select(*rows.columns).withColumn("_part", part.cast("long"))
-        merged.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(
-            f"{self.path(name)}/data/v={version}"
-        )
+        dealt = stored.unionByName(rows).withColumn("_chunk", chunk).repartition("_chunk")
+        merged = combine(dealt).select(*rows.columns).withColumn("_part", part.cast("long"))
+        merged.write.mode("overwrite").partitionBy("_part").parquet(f"{self.path(name)}/data/v={version}")
         parts |= {p: f"v={version}/_part={p}" for p in touched}
         self._publish(name, version, rows.schema, parts)
         return version

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from almanac.functions.expressions import undo_double_decoding
@@ -144,3 +145,20 @@ def test_forecast_without_history(spark):
     rows = births_forecast(df).collect()
     assert [(r.year, r.low, r.births, r.high) for r in rows] == [(y, 0.0, 8.0, 16.0) for y in range(2001, 2006)]
     assert births_forecast(df.limit(0)).collect() == []
+
+
+def test_merge_shuffles_rows_once(spark, tmp_path, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        plans.append((path, self._df._jdf.queryExecution().executedPlan().toString()))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    store = TableStore(spark, str(tmp_path))
+    for version in (1, 2):
+        batch = spark.range(0, 40, version).selectExpr("id", f"{version} AS version")
+        merged = merge_by_id(store, "t", batch, ["id"], "version", ["id", "version"], ids_per_part=10)
+    assert [plan.count("Exchange") for path, plan in plans if "/data/" in path] == [1, 1]
+    assert sorted(map(tuple, merged.collect())) == [(i, 2 - i % 2) for i in range(40)]
