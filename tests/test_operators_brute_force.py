@@ -54,6 +54,13 @@ def test_global_rank_matches_brute_force(spark):
         assert [got[i] for i in range(len(values))] == want, method
 
 
+def test_band_join_adds_no_interval_for_each_pair(spark):
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "k long, a timestamp_ntz")
+    plan = band_join(rows, rows.toDF("k", "b"), "k", "a", "b", 86_400)._jdf.queryExecution().optimizedPlan().toString()
+    (join,) = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "<=" in join and "INTERVAL" not in join
+
+
 def test_band_join_matches_brute_force(spark):
     t0 = dt.datetime(2005, 5, 24, 23, 0, 0)
     rentals_rows = [
