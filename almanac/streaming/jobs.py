@@ -241,8 +241,8 @@ def watch_overdue_rentals(
     """Raise an alert for each rental kept longer than its film may be kept; read them with ``read_overdue_alerts``.
 
     The stream's clock is the greatest last_update seen. A batch alerts for two kinds of rentals: those
-    it brings, and open ones that fell due since the clock's last reading, which need no new row. The
-    second kind is found by a filter on the due time, which skips most of the stored loans.
+    it brings, and open ones that fell due since the clock's last reading, which need no new row. Stored
+    loans name the batch that brought their newest version, so one filter finds both kinds in one pass.
 
     Each batch writes what it found to a folder of its own: alerts, and withdrawals of earlier ones whose
     rental turns out to have come back in time. These rows depend on the merged loans, the clock before
@@ -264,18 +264,19 @@ def watch_overdue_rentals(
         loans = batch.join(terms, "inventory_id", "left").select(
             "rental_id", "customer_id", "film_id",
             (F.col("rental_date") + F.make_dt_interval(F.col("rental_duration"))).alias("due"), "return_date", "last_update",
+            F.lit(batch_id).cast("long").alias("brought_by"),
         )
         loans = merge_by_id(store, f"{target.table}_loans", loans, ["rental_id"], "last_update", loans.columns)
 
-        near = F.col("rental_id").between(seen[1], seen[2])
-        checked = loans.where(near).join(batch.select("rental_id").distinct(), "rental_id", "left_semi")
         open_due = F.col("return_date").isNull() & (F.col("due") < F.lit(now))
         overdue = F.coalesce(open_due | (F.col("return_date") > F.col("due")), F.lit(False))
-        alerted = F.lit(False)
-        if was is not None:
-            fell_due = loans.where(open_due & (F.col("due") >= F.lit(was)))
-            earlier = _overdue_log(store, target.table).where(near & (F.col("batch") < batch_id)).select("rental_id").distinct()
-            checked = checked.unionByName(fell_due).dropDuplicates(["rental_id"])
+        brought, alerted = F.col("brought_by") == batch_id, F.lit(False)
+        if was is None:
+            checked = loans.where(brought)
+        else:
+            checked = loans.where(brought | (open_due & (F.col("due") >= F.lit(was))))
+            near = F.col("rental_id").between(seen[1], seen[2]) & (F.col("batch") < batch_id)
+            earlier = _overdue_log(store, target.table).where(near).select("rental_id").distinct()
             checked = checked.join(earlier.withColumn("alerted", F.lit(True)), "rental_id", "left")
             alerted = F.coalesce("alerted", F.lit(False))
         found = checked.where(overdue | alerted).select(

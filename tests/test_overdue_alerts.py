@@ -58,3 +58,16 @@ def test_overdue_alerts_do_not_depend_on_batches(spark, tmp_path, files):
         alerts = [tuple(r) for r in jobs.read_overdue_alerts(target.store, "overdue").collect()]
         want = plain_alerts(rows[: (number + 1) * size])
         assert len(alerts) == len(want) > 5 and set(alerts) == want
+
+
+def test_late_old_versions_write_no_second_alert(spark, tmp_path):
+    begun, back = START, START + dt.timedelta(days=9)
+    inventory = spark.createDataFrame([(10, 1)], "inventory_id long, film_id long")
+    film = spark.createDataFrame(list(ALLOWED.items()), "film_id long, rental_duration int")
+    target = jobs.StreamTarget(TableStore(spark, str(tmp_path / "store")), "overdue", str(tmp_path / "progress"))
+    for version in [(1, begun, 10, 5, back, 1, back), (1, begun, 10, 5, None, 1, begun)]:  # the older one arrives last
+        spark.createDataFrame([version], jobs.RENTAL_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        feed = jobs.read_feed(spark, str(tmp_path / "feed"), jobs.RENTAL_SCHEMA)
+        jobs.watch_overdue_rentals(feed, inventory, film, target, {"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(target.store.path("overdue")).count() == 1
+    assert [tuple(r) for r in jobs.read_overdue_alerts(target.store, "overdue").collect()] == [(1, 5, 1, begun + dt.timedelta(days=3), True)]
