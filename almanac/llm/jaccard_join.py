@@ -256,19 +256,18 @@ def _common(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Pairs whose parities show that 100 + percent times that number stays under `need` are left out.
     Without that column, it is what a link takes.
     """
-    light = sets.select("node", "n", "wide")
-    both = pairs.join(light.toDF("a", "a_n", "a_wide"), "a").join(light.toDF("b", "b_n", "b_wide"), "b")
+    light, full = sets.select("node", "n", "wide"), sets.select("node", "n", "wide", "elements")
+    both = pairs.join(light.toDF("a", "a_n", "a_wide"), "a").join(full.toDF("b", "b_n", "b_wide", "b_set"), "b")
     total = F.col("a_n") + F.col("b_n")
     if "need" not in pairs.columns:
         both = both.withColumn("need", percent * total)
     cells = F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(cells, F.lit(0), lambda x, y: x + y)
-    likely = both.where((100 + percent) * (total - differ) >= 2 * F.col("need")).select("a", "b", "need", "a_n", "b_n")
+    likely = both.where((100 + percent) * (total - differ) >= 2 * F.col("need")).select("a", "b", "need", "a_n", "b_n", "b_set")
 
     @F.arrow_udf("long")
     def common(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([len(np.intersect1d(_unpacked(a), _unpacked(b), True)) for a, b in zip(left, right)], pa.int64())
 
-    full = sets.select("node", "elements")
-    both = likely.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
+    both = likely.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("a_set")), "a")
     return both.select("a", "b", "need", "a_n", "b_n", common("a_set", "b_set").alias("common"))

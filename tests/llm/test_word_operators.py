@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from almanac.llm import jaccard_join
+from almanac.llm.components import connected_components
 from almanac.llm.jaccard_join import group_similar
 from almanac.llm.license_scan import PHRASES, label_licenses
 from almanac.llm.quality_rules import judge_quality, measure_quality
@@ -84,6 +85,23 @@ def test_similar_groups(spark, width, percent, bits):
     assert len({r.component_id for r in got}) < len(rows) - 20
 
 
+def test_components_keep_their_number_of_partitions(spark):
+    """Rounds that add partitions write ever more small files."""
+    rnd = random.Random(5)
+    links = [(rnd.randrange(400), rnd.randrange(400)) for _ in range(260)] + [(k, k + 1) for k in range(500, 560)]
+    least = {node: node for link in links for node in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = connected_components(spark.createDataFrame(links * 3, "a long, b long"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, found.collect())) == sorted((node, root) for node, root in least.items() if node != root)
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_chain_of_similar_texts(spark):
     """Neighbours link, ends don't: all are one group. Many texts share most runs without linking."""
     base = [f"w{i}" for i in range(60)]
