@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from almanac.llm.components import connected_components
 from almanac.llm.sketch import sketch_repeats
 from almanac.llm.wordhash import filled, hash_words, mix, owners, rolling, text_blocks, window_starts
-from almanac.sources.store import checkpointed
+from almanac.sources.store import checkpointed, gathered
 
 
 LIST = 2000
@@ -130,7 +130,7 @@ def group_similar(
     described = checkpointed(rows.mapInArrow(describe, schema))
     sketch.destroy()  # the checkpoint is never computed again: free the sketch on all machines
     listed = described.where("node IS NOT NULL")
-    classes = checkpointed(listed.groupBy("node").agg(F.min("id").alias("first")))
+    classes = gathered(listed.groupBy("node").agg(F.min("id").alias("first")))
     groups = _groups(listed, percent)
     named = classes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = named.groupBy("group").agg(F.min("first").alias("component_id"))
@@ -163,12 +163,12 @@ def _groups(listed: DataFrame, percent: int) -> DataFrame:
     mixed = grouped.groupBy("element").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     grouped = checkpointed(grouped.join(mixed.select("element"), "element", "left_semi"))
     members = _members(grouped, sets, percent)
-    met = checkpointed(_meeting_groups(grouped, members, sets, percent))
+    met = gathered(_meeting_groups(grouped, members, sets, percent))
     groups = _joined(groups, _linked(met, percent))
-    undecided = checkpointed(_undecided(groups, members, met, percent))
+    undecided = gathered(_undecided(groups, members, met, percent))
     if undecided.isEmpty():
         return groups
-    return _joined(groups, checkpointed(_open_links(grouped, members, undecided, sets, percent)))
+    return _joined(groups, gathered(_open_links(grouped, members, undecided, sets, percent)))
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def _members(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     others = nodes.where("node != group").select(F.col("node").alias("a"), F.col("group").alias("b"), F.lit(0).alias("need"))
     common = _common(others, sets, percent).select(F.col("a").alias("node"), "common")
     own = F.when(F.col("node") == F.col("group"), 0).otherwise(F.col("n") - F.col("common")).alias("own")
-    return checkpointed(nodes.join(common, "node", "left").select("node", "n", "group", own))
+    return gathered(nodes.join(common, "node", "left").select("node", "n", "group", own))
 
 
 def _meeting_groups(grouped: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -8,15 +8,17 @@ short table of runs of equal pieces, which Spark joins back to the documents.
 
 from __future__ import annotations
 
+import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -66,10 +68,11 @@ class WordCache:
 
     def _add(self, keys: np.ndarray, words: list[str]) -> None:
         plain = [w if "<|" not in w else "" for w in words]
-        rows = self.tokenizer.encode_batch_fast(
-            [_MARK.join(plain[i : i + 1000]) for i in range(0, len(plain), 1000)], add_special_tokens=False
-        )
-        ids = np.concatenate([np.array([*row.ids, self.mark], np.uint32) for row in rows])
+        rows = []
+        for i in range(0, len(plain), 1000):  # an encoding takes far more memory than its ids
+            [row] = self.tokenizer.encode_batch_fast([_MARK.join(plain[i : i + 1000])], add_special_tokens=False)
+            rows.append(np.array([*row.ids, self.mark], np.uint32))
+        ids = np.concatenate(rows)
         cuts = np.flatnonzero(ids == self.mark)
         begins = np.concatenate([[0], cuts[:-1] + 1])
         sizes = cuts - begins
@@ -85,14 +88,19 @@ class WordCache:
         self.ids = np.concatenate([self.ids, ids.astype(self.ids.dtype)])
 
 
-_caches: dict[str, WordCache] = {}
+class SharedWords:
+    """A cache for broadcasting, built where it is first used.
 
+    An executor's worker keeps it from task to task and drops it with the broadcast, when it turns to other work.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer_file = tokenizer_file
 
-def shared_cache(tokenizer_file: str) -> WordCache:
-    """The cache of this Python process: an executor's worker keeps it from task to task."""
-    if tokenizer_file not in _caches:
-        _caches[tokenizer_file] = WordCache(tokenizer_file)
-    return _caches[tokenizer_file]
+    @cached_property
+    def cache(self) -> WordCache:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread its own memory
+        return WordCache(self.tokenizer_file)
 
 
 def token_pieces(
@@ -104,9 +112,10 @@ def token_pieces(
     `capacity` are cut into pieces of that length, the last one shorter. `tokenizer_file` must lie
     at the same path on every executor.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(SharedWords(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = shared_cache(tokenizer_file)
+        cache = shared.value.cache
         for batch in batches:
             texts = filled(batch.column(1))
             for a, b in text_blocks(texts):
@@ -208,6 +217,12 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
+def _numbers(spark: SparkSession, rows: list[tuple[int, ...]], names: list[str]) -> DataFrame:
+    """A table of whole numbers. As Arrow data, it is read without Python workers, unlike a list of rows."""
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return spark.createDataFrame(pa.table([pa.array(column) for column in columns], names))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `length` of at most `capacity`.
 
@@ -226,8 +241,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, id_column: str = "d
         before.append((length, group, counts[length]))
         counts[length] += n
     plan = plan_packing(counts, capacity)
-    offsets = spark.createDataFrame(before, "length long, _group int, _before long")
-    slots = spark.createDataFrame(plan, "length long, _rank long, _bins long, _each long, _bin long, _offset long")
+    offsets = _numbers(spark, before, ["length", "_group", "_before"])
+    slots = _numbers(spark, plan, ["length", "_rank", "_bins", "_each", "_bin", "_offset"])
     numbered = grouped.selectExpr(
         "*", f"row_number() OVER (PARTITION BY length, _group ORDER BY `{id_column}`, piece, ids_crc32) - 1 AS _own"
     ).join(F.broadcast(offsets), ["length", "_group"])  # at most SPREAD rows a length

@@ -43,6 +43,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def gathered(df: DataFrame, rows_a_task: int = 100_000) -> DataFrame:
+    """Like `checkpointed`, for short rows that may be few: their number decides how many tasks write them.
+
+    Each task writes a file, however small, and a local file system starts a process for each one to set
+    its permissions. Until the files are written, executors keep the rows; lost ones are computed again.
+    """
+    kept = df.persist()
+    try:
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-kept.count() // rows_a_task))
+        return checkpointed(kept.coalesce(tasks))
+    finally:
+        kept.unpersist()
+
+
 def written(df: DataFrame, rows_at_once: int | None = None) -> DataFrame:
     """``df``, computed once, written as Parquet to a new shared folder and read from there.
 

@@ -23,7 +23,7 @@ from almanac.llm.language_id import UNKNOWN, fit_language_model, identify_langua
 from almanac.llm.line_dedup import drop_repeated_lines
 from almanac.llm.packing import pack_documents
 from almanac.llm.queries import tokenizer_file
-from almanac.sources.store import checkpointed, storage_root
+from almanac.sources.store import gathered, storage_root
 from almanac.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     """
     named = docs.withColumn("document", _document())
     first = group_similar(named, id_column="document").where("document = component_id")
-    first = checkpointed(first.groupBy("document").agg(F.count("*").alias("rows")))
+    first = gathered(first.groupBy("document").agg(F.count("*").alias("rows")))
     once = named.join(first.where("rows = 1"), "document", "left_semi").select(*docs.columns)
     repeated = named.join(first.where("rows > 1"), "document", "left_semi")
     one = repeated.groupBy("document").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")

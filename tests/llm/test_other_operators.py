@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import re
 import zlib
@@ -183,6 +184,19 @@ def test_packed_documents(spark):
     assert pack_documents(documents(spark, []), tokenizer_file()).count() == 0
 
 
+def test_workers_drop_tokenized_words(spark):
+    """Python workers outlive a query; once they turn to other work, the words it cached must not fill their memory."""
+
+    def cached(batches):
+        gc.collect()
+        held = sum(type(x).__name__ == "WordCache" for x in gc.get_objects())
+        yield pa.RecordBatch.from_arrays([pa.array([held], pa.int64())], ["held"])
+
+    assert pack_documents(documents(spark, corpus(8)), tokenizer_file()).count()
+    others = spark.range(0, 64, 1, 64).mapInArrow(cached, "held long")
+    assert others.agg(F.sum("held")).first()[0] == 0
+
+
 def test_benchmark_items(spark):
     rnd = random.Random(6)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 8))) for _ in range(500)]

@@ -19,6 +19,7 @@ from almanac.llm.quality_rules import judge_quality, measure_quality
 from almanac.llm.sketch import sketch_repeats
 from almanac.llm.substring_dedup import remove_repeated_passages
 from almanac.llm.wordhash import hash_words
+from almanac.sources.store import gathered
 from tests.llm.rows import corpus, documents, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,6 +103,23 @@ def test_components_keep_their_number_of_partitions(spark):
     assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_few_links_take_few_files(spark):
+    """The number of links, not that of shuffle partitions, decides how many tasks write them."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "60"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = connected_components(spark.createDataFrame([(k, k + 1) for k in range(0, 600, 2)], "a long, b long"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(map(tuple, found.collect())) == [(k + 1, k) for k in range(0, 600, 2)]
+    assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    many = gathered(spark.range(0, 3000, 1, 60), rows_a_task=100)
+    assert many.rdd.getNumPartitions() == max(30, spark.sparkContext.defaultParallelism) and many.distinct().count() == 3000
+
+
 def test_chain_of_similar_texts(spark):
     """Neighbours link, ends don't: all are one group. Many texts share most runs without linking."""
     base = [f"w{i}" for i in range(60)]
